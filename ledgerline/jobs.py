@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import sales
+from ledgerline.operators import sales, transactions
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_table
 
@@ -100,3 +100,73 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.row_counts({name: read_table(spark, data_dir, name)
                               for name in tables.RAW_TABLES})
+
+
+# ---- transactions ----------------------------------------------------------
+
+def _txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "txns")
+
+
+def enrich_native(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.enrich_native(_txns(spark, data_dir))
+
+
+def flag_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.flag_and_clean(_txns(spark, data_dir))
+
+
+def enrich_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.enrich_udf(_txns(spark, data_dir))
+
+
+def enrich_pandas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.enrich_pandas(_txns(spark, data_dir))
+
+
+def tier_summary_native(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.tier_summary_native(_txns(spark, data_dir))
+
+
+def tier_summary_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.tier_summary_udf(_txns(spark, data_dir))
+
+
+def tier_summary_pandas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.tier_summary_pandas(_txns(spark, data_dir))
+
+
+def backend_agreement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.backend_agreement_check(_txns(spark, data_dir))
+
+
+def channel_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.channel_value_profile(_txns(spark, data_dir))
+
+
+def high_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.high_revenue_by_channel(_txns(spark, data_dir))
+
+
+def channel_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.channel_tier_matrix(_txns(spark, data_dir))
+
+
+def risk_exposure_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.risk_exposure_by_customer(_txns(spark, data_dir))
+
+
+def global_amount_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.global_amount_rank(_txns(spark, data_dir))
+
+
+def top_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.top_transactions(_txns(spark, data_dir))
+
+
+def top_transactions_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.top_transactions_per_customer(_txns(spark, data_dir))
+
+
+def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.duplicate_id_report(_txns(spark, data_dir))

@@ -174,15 +174,20 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
 
     A window without ``PARTITION BY`` would sort the whole table in one task.
     Instead: one range shuffle on the full order (sampled boundaries split even a
-    single hot key across partitions), a per-partition summary in Arrow, a
-    one-task prefix over the summaries (one row per partition), and a broadcast of
-    those offsets back onto the partitions, read again from the same shuffle.
+    single hot key across partitions), written once to the checkpoint folder; a
+    per-partition summary in Arrow; a one-task prefix over the summaries (one row
+    per partition); and a broadcast of those offsets back onto the partitions.
+    The call is eager: it runs the shuffle and the checkpoint write.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(rank_keys) + list(tie_keys)
+    # Both passes must see the same rows in the same partitions; a reliable
+    # checkpoint (in the shared checkpoint folder) pins the sampled range split
+    # and the sort, and cuts the lineage if an executor is lost later.
     ordered = (df.repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
+               .checkpoint(eager=True)
                .withColumn(_PID, F.spark_partition_id()))
 
     summary_schema = T.StructType([
