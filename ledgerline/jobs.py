@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import sales, transactions
+from ledgerline.operators import catalog, quality, sales, staff, transactions
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_table
 
@@ -170,3 +170,65 @@ def top_transactions_per_customer(spark: SparkSession, data_dir: str) -> DataFra
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.duplicate_id_report(_txns(spark, data_dir))
+
+
+# ---- catalog, quality and staff ---------------------------------------------------
+
+def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "data_products")
+
+
+def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "load_jobs")
+
+
+def critical_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.critical_products(_products(spark, data_dir))
+
+
+def resolve_load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.resolve_load_jobs(_loads(spark, data_dir))
+
+
+def product_table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.product_table_lineage(_products(spark, data_dir), _loads(spark, data_dir))
+
+
+def orphan_load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.orphan_load_targets(_products(spark, data_dir), _loads(spark, data_dir))
+
+
+def owner_sla_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.owner_sla_summary(_products(spark, data_dir))
+
+
+def critical_products_without_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.critical_products_without_loads(_products(spark, data_dir),
+                                                   _loads(spark, data_dir))
+
+
+def contract_status_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.contract_status_by_owner(read_table(spark, data_dir, "data_contracts"))
+
+
+def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name)
+            for name in ("txns", "purchases", "data_products")}
+
+
+def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_checks(_checked_tables(spark, data_dir),
+                                  read_table(spark, data_dir, "quality_rules"))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_summary(_checked_tables(spark, data_dir),
+                                      read_table(spark, data_dir, "quality_rules"))
+
+
+def staff_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.staff_seniority(read_table(spark, data_dir, "engineers"))
+
+
+def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff.domain_summary(read_table(spark, data_dir, "engineers"))
