@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import catalog, quality, sales, staff, transactions
+from ledgerline.plans import ingest, loads, staff_report
+from ledgerline.session import fresh_path
 from ledgerline.sources import tables
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,3 +234,58 @@ def staff_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.domain_summary(read_table(spark, data_dir, "engineers"))
+
+
+# ---- loads and ingests (these write under spark.checkpoint.dir) --------------------
+
+def ingest_sales_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_path(spark, "ingest_sales_silver")
+    return ingest.run_sales_ingest(spark, table_path(data_dir, "purchases"), f"{base}/silver",
+                                   f"{base}/quarantine", f"{base}/report")
+
+
+def ingest_transactions_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_path(spark, "ingest_transactions_silver")
+    return ingest.run_transactions_ingest(spark, table_path(data_dir, "txns"),
+                                          f"{base}/silver", f"{base}/quarantine")
+
+
+def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_bad_transactions(_txns(spark, data_dir))
+
+
+def clean_top_days_with_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_days_with_change(ingest.ingest_sales(_purchases(spark, data_dir)).silver)
+
+
+def clean_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.clean_tier_summary(
+        ingest.ingest_transactions(_txns(spark, data_dir)).silver)
+
+
+def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_path(spark, "validate_contracts")
+    return ingest.run_contract_validation(spark, table_path(data_dir, "data_contracts"),
+                                          f"{base}/valid", f"{base}/quarantine")
+
+
+def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = fresh_path(spark, "load_table")
+    return loads.load_table(spark, loads.LoadConfig(table_path(data_dir, "purchases"), target))
+
+
+def restartable_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_path(spark, "restartable_sales_load")
+    return loads.restartable_copy(spark, table_path(data_dir, "purchases"),
+                                  tables.SCHEMAS["purchases"], f"{base}/target",
+                                  f"{base}/checkpoint")
+
+
+def upsert_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = fresh_path(spark, "upsert_latest_sales")
+    path = loads.merge_into(spark, base, _purchases(spark, data_dir), "sale_id", "recorded_at", 0)
+    return spark.read.parquet(path)
+
+
+def staff_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_report.run_staff_report(spark, data_dir, fresh_path(spark, "staff_report_job"))

@@ -92,6 +92,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A glob that matches exactly ``path``, for file-stream sources.
+
+    A file stream source reads a folder or a glob, never a bare file; the glob
+    works whether the table is one Parquet file or a folder of them.
+    """
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read raw table ``name`` as a stream of its files, with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(table_path(data_dir, name)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
