@@ -14,7 +14,8 @@ from ledgerline.operators import catalog, quality, sales, staff, transactions
 from ledgerline.plans import ingest, loads, staff_report
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import read_stream, read_table, table_path
+from ledgerline.streaming import feeds
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,3 +290,53 @@ def upsert_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_report.run_staff_report(spark, data_dir, fresh_path(spark, "staff_report_job"))
+
+
+# ---- streams (sink and checkpoint under spark.checkpoint.dir) ------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_path(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_sales_ingest(read_stream(spark, data_dir, "purchases"),
+                                     *_stream_folders(spark, "stream_sales_ingest"))
+
+
+def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_dedupe_transactions(read_stream(spark, data_dir, "txns"),
+                                            *_stream_folders(spark, "stream_dedupe_transactions"))
+
+
+def stream_transaction_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_transaction_enrich(read_stream(spark, data_dir, "txns"),
+                                           *_stream_folders(spark, "stream_transaction_enrich"))
+
+
+def stream_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_tier_summary(read_stream(spark, data_dir, "txns"),
+                                     *_stream_folders(spark, "stream_tier_summary"))
+
+
+def stream_daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_daily_customer_totals(
+        read_stream(spark, data_dir, "purchases"),
+        *_stream_folders(spark, "stream_daily_customer_totals"))
+
+
+def stream_vip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_vip_activity(read_stream(spark, data_dir, "purchases"),
+                                     _vips(spark, data_dir),
+                                     *_stream_folders(spark, "stream_vip_activity"))
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_quality_monitor(read_stream(spark, data_dir, "txns"),
+                                        read_table(spark, data_dir, "quality_rules"),
+                                        *_stream_folders(spark, "stream_quality_monitor"))
+
+
+def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_late_arrival_monitor(read_stream(spark, data_dir, "txns"),
+                                             *_stream_folders(spark, "stream_late_arrival_monitor"))

@@ -66,9 +66,12 @@ def ingest_sales(purchases: DataFrame) -> IngestResult:
     return IngestResult(silver.select(*purchases.columns), bad)
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A real calendar date written ``yyyy-MM-dd`` (outer whitespace allowed), else NULL."""
-    trimmed = strip_space(text)
+def parse_iso_date(text: Column, strip: bool = True) -> Column:
+    """A real calendar date written ``yyyy-MM-dd``, else NULL.
+
+    With ``strip``, surrounding whitespace is removed first.
+    """
+    trimmed = strip_space(text) if strip else text
     return F.when(trimmed.rlike(_ISO_DATE), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
