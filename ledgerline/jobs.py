@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import catalog, quality, sales, staff, transactions
+from ledgerline.operators import approx, catalog, quality, sales, staff, transactions
 from ledgerline.plans import ingest, loads, staff_report
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables
@@ -340,3 +340,25 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.stream_late_arrival_monitor(read_stream(spark, data_dir, "txns"),
                                              *_stream_folders(spark, "stream_late_arrival_monitor"))
+
+
+# ---- estimates ------------------------------------------------------------------------
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(_purchases(spark, data_dir))
+
+
+def approx_amount_quantiles_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_tier(_txns(spark, data_dir))
+
+
+def approx_channel_count_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_channel_count_by_tier(_txns(spark, data_dir))
+
+
+def sampled_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_tier_summary(_txns(spark, data_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_customers(_txns(spark, data_dir))
