@@ -50,7 +50,7 @@ def restartable_copy(spark: SparkSession, source_path: str, schema: T.StructType
     where the last committed batch ended: every source row lands exactly once.
     Each call processes everything available, then returns the target.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(stream_path(source_path))
