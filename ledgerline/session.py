@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (seen ids, running aggregates) grows with the keys; RocksDB
+    # keeps it on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoints written by a job (global ranking) are removed by Spark once
     # nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
