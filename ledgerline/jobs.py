@@ -362,3 +362,14 @@ def sampled_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_customers(_txns(spark, data_dir))
+
+
+# ---- further reports -----------------------------------------------------------------
+
+def customer_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_recency_frequency(_purchases(spark, data_dir))
+
+
+def channel_daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.channel_daily_revenue_change(
+        ingest.ingest_transactions(_txns(spark, data_dir)).silver)

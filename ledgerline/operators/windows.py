@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import checkpoint_root
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     position: str = "pos") -> DataFrame:
@@ -180,6 +182,7 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
     The call is eager: it runs the shuffle and the checkpoint write.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(rank_keys) + list(tie_keys)
     # Both passes must see the same rows in the same partitions; a reliable

@@ -108,6 +108,8 @@ def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
 
 
 # ---- jobs that write -------------------------------------------------------------
+# Each writes to new folders and fails if one already exists, so a run never
+# replaces data it did not write.
 
 def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
                      quarantine_path: str, report_path: str) -> DataFrame:
@@ -119,8 +121,8 @@ def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
     """
     raw = spark.read.schema(SCHEMAS["purchases"]).parquet(source_path)
     result = ingest_sales(raw)
-    result.silver.write.mode("overwrite").parquet(silver_path)
-    result.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    result.silver.write.parquet(silver_path)
+    result.quarantine.write.parquet(quarantine_path)
     silver = spark.read.parquet(silver_path)
     quarantine = spark.read.parquet(quarantine_path)
     tagged = (silver.select(F.lit(None).cast("string").alias("reason"),
@@ -130,7 +132,7 @@ def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
     report = (tagged.agg(F.coalesce(F.sum("is_silver"), F.lit(0)).cast("long").alias("row_count"),
                          F.array_sort(F.collect_set("reason")).alias("errors"))
               .select((F.size("errors") == 0).alias("passed"), "errors", "row_count"))
-    report.write.mode("overwrite").parquet(report_path)
+    report.write.parquet(report_path)
     return silver
 
 
@@ -144,8 +146,8 @@ def run_transactions_ingest(spark: SparkSession, source_path: str, silver_path:
     raw = spark.read.schema(SCHEMAS["txns"]).parquet(source_path)
     result = ingest_transactions(raw)
     (result.silver.hint("rebalance", "transaction_date")
-     .write.mode("overwrite").partitionBy("transaction_date").parquet(silver_path))
-    result.quarantine.write.mode("overwrite").parquet(quarantine_path)
+     .write.partitionBy("transaction_date").parquet(silver_path))
+    result.quarantine.write.parquet(quarantine_path)
     return spark.read.parquet(silver_path).select(*SILVER_TRANSACTION_COLUMNS)
 
 
@@ -153,8 +155,8 @@ def run_contract_validation(spark: SparkSession, source_path: str, valid_path: s
                             quarantine_path: str) -> DataFrame:
     """Validate submitted contracts; write valid ones and, apart, invalid ones with errors."""
     checked = validate_contracts(spark.read.schema(SCHEMAS["data_contracts"]).parquet(source_path))
-    checked.filter("valid").write.mode("overwrite").parquet(valid_path)
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    checked.filter("valid").write.parquet(valid_path)
+    checked.filter(~F.col("valid")).write.parquet(quarantine_path)
     return spark.read.parquet(valid_path).unionByName(spark.read.parquet(quarantine_path))
 
 
@@ -218,3 +220,15 @@ WHERE status = 'completed' GROUP BY 1"""
 
 CLEAN_TOP_DAYS_WITH_CHANGE_SQL = TOP_DAYS_WITH_CHANGE_SQL.replace(
     "FROM purchases", f"FROM ({SILVER_SALES_SQL})")
+
+CHANNEL_DAILY_REVENUE_CHANGE_SQL = f"""
+WITH daily AS (
+  SELECT channel_norm, transaction_date, SUM(amount) AS revenue, COUNT(*) AS rows
+  FROM ({INGEST_TRANSACTIONS_SILVER_SQL}) WHERE status = 'completed' GROUP BY 1, 2),
+paired AS (
+  SELECT *, LAG(transaction_date) OVER w AS prev_date, LAG(revenue) OVER w AS prev_revenue
+  FROM daily WINDOW w AS (PARTITION BY channel_norm ORDER BY transaction_date))
+SELECT channel_norm, transaction_date, revenue, rows, prev_date, prev_revenue,
+  CAST(ROUND(CAST(CAST((revenue - prev_revenue) / NULLIF(prev_revenue, 0) * 100 AS VARCHAR)
+                  AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pct_change
+FROM paired"""

@@ -1,7 +1,7 @@
 """Table loads: a plain copy, a restartable incremental copy, and a keyed upsert.
 
-Targets are Parquet folders.  Nothing here deletes a folder it did not create:
-``overwrite`` replaces the contents of a target the caller named for that.
+Targets are Parquet folders.  Nothing here replaces existing data unless the
+caller asks for it with ``LoadConfig(mode="overwrite")``.
 """
 
 from __future__ import annotations
@@ -81,16 +81,16 @@ def merge_into(spark: SparkSession, target_path: str, updates: DataFrame, key: s
                order_col: str, version: int) -> str:
     """Write the merge of ``updates`` into the table at ``target_path/v=<version>``.
 
-    Each merge writes a new version folder next to the previous one, so a
-    failed merge leaves the last good version intact; the caller keeps the
-    version number.  Returns the new version's path.
+    Each merge writes a new version folder next to the previous one (failing
+    if it exists), so a failed merge leaves the last good version intact; the
+    caller keeps the version number.  Returns the new version's path.
     """
     new_path = f"{target_path}/v={version}"
     if version == 0:
         current = spark.createDataFrame([], updates.schema)
     else:
         current = spark.read.parquet(f"{target_path}/v={version - 1}")
-    upsert_latest(current, updates, key, order_col).write.mode("overwrite").parquet(new_path)
+    upsert_latest(current, updates, key, order_col).write.parquet(new_path)
     return new_path
 
 

@@ -4,12 +4,14 @@ One entry point, run as a single job task in a ``dev`` or ``prod`` environment:
 
     python -m ledgerline.plans.staff_report --data-dir DIR --output DIR [--env prod]
 
-The job name carries the environment; outputs go to ``<output>/<env>/``.
+The job name carries the environment; outputs go to a new
+``<output>/<env>/run=<time>/`` folder per run.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +33,17 @@ def run_staff_report(spark: SparkSession, data_dir: str, output_dir: str,
                      environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Write the banded staff rows and the per-domain summary; return the summary.
 
-    The summary groups by the raw domain, as written, not the upper-cased one.
+    Each run writes into a new ``run=<time>`` folder under
+    ``<output_dir>/<environment>``, so earlier runs stay as they were.  The
+    summary groups by the raw domain, as written, not the upper-cased one.
     """
     spark.sparkContext.setJobGroup(job_name(environment), "staff report", interruptOnCancel=True)
-    root = f"{output_dir.rstrip('/')}/{environment}"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    root = f"{output_dir.rstrip('/')}/{environment}/run={stamp}"
     banded = band_staff(read_table(spark, data_dir, "engineers"))
-    banded.write.mode("overwrite").parquet(f"{root}/staff_banded")
+    banded.write.parquet(f"{root}/staff_banded")
     summary = domain_summary(spark.read.parquet(f"{root}/staff_banded"))
-    summary.write.mode("overwrite").parquet(f"{root}/domain_summary")
+    summary.write.parquet(f"{root}/domain_summary")
     return spark.read.parquet(f"{root}/domain_summary")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,15 +48,23 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+    """The shared folder for checkpoints and job outputs, set on the context too.
 
-    Raises when neither is set: writing to a machine-local folder would lose
-    data when an executor goes away, so the caller must name a shared one.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder).  On a
+    cluster it must be set to a folder every executor can reach, or this
+    raises.  A local-mode session has a single machine, so when nothing is set
+    a new temporary folder is used there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="ledgerline-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -36,9 +36,17 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
+# Table sets the reference-SQL tests run on: the regular sf0.01 tables, and a
+# small copy with NULLs, repeated rows and repeated keys when it is present.
+DATA_SETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
+def sf_dir(request) -> str:
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not there")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,7 @@ CASES = [
     ("restartable_sales_load", loads.RESTARTABLE_SALES_LOAD_SQL),
     ("upsert_latest_sales", loads.UPSERT_LATEST_SALES_SQL),
     ("staff_report_job", staff.DOMAIN_SUMMARY_SQL),
+    ("channel_daily_revenue_change", ingest.CHANNEL_DAILY_REVENUE_CHANGE_SQL),
 ]
 
 
