@@ -69,9 +69,14 @@ def _carry(batch: pa.RecordBatch, key_names: Sequence[str]) -> list[pa.Array]:
     return [batch.column(name).slice(batch.num_rows - 1, 1) for name in key_names]
 
 
+def _token_value(v):
+    # -0.0 and 0.0 tie in Spark's ordering, so they must share a token.
+    return 0.0 if isinstance(v, float) and v == 0 else v
+
+
 def _key_token(batch: pa.RecordBatch, i: int, key_names: Sequence[str]) -> str:
-    """Text form of one row's rank key; equal tokens mean tied keys."""
-    return repr(tuple(batch.column(name)[i].as_py() for name in key_names))
+    """Text form of one row's rank key; equal tokens mean tied keys (NaN ties NaN)."""
+    return repr(tuple(_token_value(batch.column(name)[i].as_py()) for name in key_names))
 
 
 def _summarize_partitions(key_names: Sequence[str]):

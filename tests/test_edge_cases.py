@@ -7,6 +7,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -237,3 +239,19 @@ def test_global_rank_matches_plain_window(spark, partitions):
         "id", F.row_number().over(w_row).alias("rn"), F.rank().over(w_rank).alias("rk"),
         F.dense_rank().over(w_rank).alias("dr")).collect()}
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from([math.nan, -0.0, 0.0, 1.5, 2.0, 7.0])),
+                       min_size=1, max_size=60),
+       partitions=st.integers(min_value=1, max_value=9))
+def test_global_rank_random_tables(spark, values, partitions):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
+    order = [F.col("v").asc_nulls_first()]
+    got = {r["id"]: (r["row_num"], r["rank"], r["dense_rank"]) for r in
+           global_rank(df, order, ["v"], [F.col("id").desc()], num_partitions=partitions).collect()}
+    w_rank, w_row = Window.orderBy(*order), Window.orderBy(*order, F.col("id").desc())
+    want = {r["id"]: (r["rn"], r["rk"], r["dr"]) for r in df.select(
+        "id", F.row_number().over(w_row).alias("rn"), F.rank().over(w_rank).alias("rk"),
+        F.dense_rank().over(w_rank).alias("dr")).collect()}
+    assert got == want
