@@ -36,6 +36,7 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 # --------------------------------------------------------------------------
 
 _PID = "__pid"
+_ROW = "__row"
 _OFFSET_COLS = ["__row_offset", "__dense_offset", "__joins", "__first_run_rank"]
 
 
@@ -189,11 +190,14 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = list(rank_keys) + list(tie_keys)
+    # A row id as the last key lets the range split divide even a large group
+    # of identical rows; such rows may take their numbers in any order.
+    order = list(rank_keys) + list(tie_keys) + [F.col(_ROW).asc()]
     # Both passes must see the same rows in the same partitions; a reliable
     # checkpoint (in the shared checkpoint folder) pins the sampled range split
     # and the sort, and cuts the lineage if an executor is lost later.
-    ordered = (df.repartitionByRange(n, *order)
+    ordered = (df.withColumn(_ROW, F.monotonically_increasing_id())
+               .repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
                .checkpoint(eager=True)
                .withColumn(_PID, F.spark_partition_id()))
@@ -216,3 +220,159 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
     with_offsets = ordered.join(F.broadcast(offsets), _PID).select(*df.columns, *_OFFSET_COLS)
     return with_offsets.mapInArrow(_assign_numbers(rank_key_names, df.columns, names),
                                    out_schema)
+
+
+# --------------------------------------------------------------------------
+# Running sums per key, split across tasks
+# --------------------------------------------------------------------------
+
+_CARRY_COLS = ["__carry_sum", "__carry_count"]
+
+
+def _value_arrays(batch: pa.RecordBatch, value: str) -> tuple[np.ndarray, np.ndarray]:
+    column = batch.column(value)
+    present = ~column.is_null().to_numpy(zero_copy_only=False)
+    values = pc.fill_null(column.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
+    return values, present.astype(np.int64)
+
+
+def _summarize_groups(keys: Sequence[str], value: str):
+    """Per range partition: first and last group key, group count, last group's sum."""
+
+    def summarize(batches):
+        pid = None
+        groups = 0
+        last_sum, last_count = 0.0, 0
+        first_key = last_key = None
+        carry = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            if pid is None:
+                pid = batch.column(_PID)[0].as_py()
+                first_key = _key_token(batch, 0, keys)
+            starts = _run_starts(batch, keys, carry)
+            values, present = _value_arrays(batch, value)
+            idx = np.flatnonzero(starts)
+            if len(idx):
+                groups += len(idx)
+                tail = slice(int(idx[-1]), n)
+                last_sum, last_count = float(values[tail].sum()), int(present[tail].sum())
+            else:
+                last_sum += float(values.sum())
+                last_count += int(present.sum())
+            last_key = _key_token(batch, n - 1, keys)
+            carry = _carry(batch, keys)
+        if pid is not None:
+            yield pa.RecordBatch.from_pydict({
+                _PID: pa.array([pid], pa.int32()), "groups": pa.array([groups], pa.int64()),
+                "last_sum": pa.array([last_sum], pa.float64()),
+                "last_count": pa.array([last_count], pa.int64()),
+                "first_key": pa.array([first_key], pa.string()),
+                "last_key": pa.array([last_key], pa.string())})
+
+    return summarize
+
+
+def _group_carries(batches):
+    """For each partition, the running sum its first group continues from.
+
+    A group that spans partitions carries the sum of its rows in every
+    earlier partition.  One row per range partition, so the input is bounded
+    by the partition count.
+    """
+    rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: r[_PID])
+    if not rows:
+        return
+    prev_key, prev_sum, prev_count = None, 0.0, 0
+    out = {_PID: [], "__carry_sum": [], "__carry_count": []}
+    for r in rows:
+        joins = prev_key is not None and r["first_key"] == prev_key
+        carry_sum, carry_count = (prev_sum, prev_count) if joins else (0.0, 0)
+        out[_PID].append(r[_PID])
+        out["__carry_sum"].append(carry_sum)
+        out["__carry_count"].append(carry_count)
+        if joins and r["groups"] == 1:
+            prev_sum, prev_count = carry_sum + r["last_sum"], carry_count + r["last_count"]
+        else:
+            prev_sum, prev_count = r["last_sum"], r["last_count"]
+        prev_key = r["last_key"]
+    yield pa.RecordBatch.from_pydict({
+        _PID: pa.array(out[_PID], pa.int32()),
+        "__carry_sum": pa.array(out["__carry_sum"], pa.float64()),
+        "__carry_count": pa.array(out["__carry_count"], pa.int64())})
+
+
+def _assign_running(keys: Sequence[str], value: str, keep: Sequence[str], name: str):
+    def assign(batches):
+        groups = 0
+        acc_sum, acc_count = 0.0, 0
+        carry = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            starts = _run_starts(batch, keys, carry)
+            values, present = _value_arrays(batch, value)
+            group = groups + np.cumsum(starts) - 1
+            start_at = np.maximum.accumulate(np.where(starts, np.arange(n), -1))
+            sums = np.concatenate([[0.0], np.cumsum(values)])
+            counts = np.concatenate([[0], np.cumsum(present)])
+            began = start_at >= 0
+            safe = np.where(began, start_at, 0)
+            upto = np.arange(1, n + 1)
+            run_sum = np.where(began, sums[upto] - sums[safe], acc_sum + sums[upto])
+            run_count = np.where(began, counts[upto] - counts[safe], acc_count + counts[upto])
+            first_group = began & (group == 0)
+            carry_sum = batch.column("__carry_sum").to_numpy(zero_copy_only=False)
+            carry_count = batch.column("__carry_count").to_numpy(zero_copy_only=False)
+            run_sum = np.where(first_group, run_sum + carry_sum, run_sum)
+            run_count = np.where(first_group, run_count + carry_count, run_count)
+            groups = int(group[-1]) + 1
+            acc_sum, acc_count = float(run_sum[-1]), int(run_count[-1])
+            carry = _carry(batch, keys)
+            result = pa.array(run_sum, pa.float64(), mask=run_count == 0)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [result],
+                                             names=list(keep) + [name])
+
+    return assign
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                name: str = "running_total", num_partitions: int | None = None) -> DataFrame:
+    """Cumulative sum of ``value`` per ``keys`` group in ``order``, split across tasks.
+
+    The same result as ``sum(value) OVER (PARTITION BY keys ORDER BY order ROWS
+    UNBOUNDED PRECEDING)``: NULL values are skipped and the sum is NULL until a
+    group has a non-null value.  A window would put each group in one task;
+    here rows are range-partitioned on (keys, order, row id), so a group -
+    even a third of the table, even of identical rows - spreads over many
+    partitions.  Each partition's last group sum is chained to the next in
+    one small task (one row per partition), and added back in a second pass.
+    Rows tied on the whole order take an arbitrary but fixed order.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order) + [F.col(_ROW).asc()]
+    ordered = (df.withColumn(_ROW, F.monotonically_increasing_id())
+               .repartitionByRange(n, *sort)
+               .sortWithinPartitions(*sort)
+               .checkpoint(eager=True)
+               .withColumn(_PID, F.spark_partition_id()))
+    summary_schema = T.StructType([
+        T.StructField(_PID, T.IntegerType()), T.StructField("groups", T.LongType()),
+        T.StructField("last_sum", T.DoubleType()), T.StructField("last_count", T.LongType()),
+        T.StructField("first_key", T.StringType()), T.StructField("last_key", T.StringType()),
+    ])
+    carries_schema = T.StructType([
+        T.StructField(_PID, T.IntegerType()), T.StructField("__carry_sum", T.DoubleType()),
+        T.StructField("__carry_count", T.LongType())])
+    summary = ordered.select(*keys, value, _PID).mapInArrow(
+        _summarize_groups(keys, value), summary_schema)
+    carries = summary.coalesce(1).mapInArrow(_group_carries, carries_schema)
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.DoubleType())])
+    # One carries row per range partition: the broadcast is bounded by n.
+    with_carries = ordered.join(F.broadcast(carries), _PID).select(*df.columns, *_CARRY_COLS)
+    return with_carries.mapInArrow(_assign_running(keys, value, df.columns, name), out_schema)

@@ -255,3 +255,29 @@ def test_global_rank_random_tables(spark, values, partitions):
         "id", F.row_number().over(w_row).alias("rn"), F.rank().over(w_rank).alias("rk"),
         F.dense_rank().over(w_rank).alias("dr")).collect()}
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.integers(0, 4),
+                               st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5, 10.0]))),
+                     min_size=1, max_size=60),
+       partitions=st.integers(min_value=1, max_value=9))
+def test_running_sum_random_tables(spark, rows, partitions):
+    from ledgerline.operators.windows import running_sum
+    df = spark.createDataFrame([(i,) + r for i, r in enumerate(rows)],
+                               "id long, k long, t long, v double")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    got = {r["id"]: r["running_total"] for r in
+           running_sum(df, ["k"], order, "v", num_partitions=partitions).collect()}
+    w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    want = {r["id"]: r["s"] for r in df.select("id", F.sum("v").over(w).alias("s")).collect()}
+    assert got == want
+
+
+def test_running_sum_splits_one_hot_key(spark):
+    from ledgerline.operators.windows import running_sum
+    df = spark.range(5000).select(F.lit(7).alias("k"), F.col("id"),
+                                  F.lit(1.0).alias("v"))
+    got = running_sum(df, ["k"], [F.col("id").asc()], "v", num_partitions=7)
+    values = sorted(r["running_total"] for r in got.collect())
+    assert values == [float(i) for i in range(1, 5001)]
