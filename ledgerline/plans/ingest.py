@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,23 +48,31 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def _split(current: DataFrame, reasons: Column) -> tuple[DataFrame, DataFrame]:
-    flagged = current.withColumn("reasons", reasons)
-    good = flagged.filter(F.size("reasons") == 0).drop("reasons")
-    bad = flagged.filter(F.size("reasons") > 0)
-    return good, bad
+def _good(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.size("reasons") == 0).drop("reasons")
 
 
-def ingest_sales(purchases: DataFrame) -> IngestResult:
-    """Current sale rows with tidy status; rows missing customer, amount or date quarantined."""
+def _bad(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.size("reasons") > 0)
+
+
+def flag_sales(purchases: DataFrame) -> DataFrame:
+    """Current sale rows, each with the ``reasons`` it would be quarantined for."""
     current = latest_per_key(purchases, "sale_id", "recorded_at")
-    reasons = F.array_compact(F.array(
+    return current.withColumn("reasons", F.array_compact(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("customer missing")),
         F.when(F.col("amount").isNull(), F.lit("amount missing")),
-        F.when(F.col("sale_date").isNull(), F.lit("date missing"))))
-    good, bad = _split(current, reasons)
-    silver = good.withColumn("status", F.upper(strip_space(F.col("status"))))
-    return IngestResult(silver.select(*purchases.columns), bad)
+        F.when(F.col("sale_date").isNull(), F.lit("date missing")))))
+
+
+def _sales_result(flagged: DataFrame, columns: list[str]) -> IngestResult:
+    silver = _good(flagged).withColumn("status", F.upper(strip_space(F.col("status"))))
+    return IngestResult(silver.select(*columns), _bad(flagged))
+
+
+def ingest_sales(purchases: DataFrame) -> IngestResult:
+    """Current sale rows with tidy status; rows missing customer, amount or date quarantined."""
+    return _sales_result(flag_sales(purchases), purchases.columns)
 
 
 def parse_iso_date(text: Column, strip: bool = True) -> Column:
@@ -90,16 +99,24 @@ SILVER_TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "amount", "status
                               "ingested_at"]
 
 
-def ingest_transactions(txns: DataFrame) -> IngestResult:
-    """Current transactions, typed and cleaned; bad amounts or dates quarantined."""
-    current = latest_per_key(txns, "transaction_id", "ingested_at")
-    good, bad = _split(current, transaction_reasons())
-    silver = good.withColumns({
+def flag_transactions(txns: DataFrame) -> DataFrame:
+    """Current transaction rows, each with the ``reasons`` it would be quarantined for."""
+    return latest_per_key(txns, "transaction_id", "ingested_at").withColumn(
+        "reasons", transaction_reasons())
+
+
+def _transactions_result(flagged: DataFrame) -> IngestResult:
+    silver = _good(flagged).withColumns({
         "transaction_date": parse_iso_date(F.col("transaction_date")),
         "status": F.lower(strip_space(F.col("status"))),
         "channel_norm": normalize_channel("channel"),
     })
-    return IngestResult(silver.select(*SILVER_TRANSACTION_COLUMNS), bad)
+    return IngestResult(silver.select(*SILVER_TRANSACTION_COLUMNS), _bad(flagged))
+
+
+def ingest_transactions(txns: DataFrame) -> IngestResult:
+    """Current transactions, typed and cleaned; bad amounts or dates quarantined."""
+    return _transactions_result(flag_transactions(txns))
 
 
 def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
@@ -109,7 +126,9 @@ def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
 
 # ---- jobs that write -------------------------------------------------------------
 # Each writes to new folders and fails if one already exists, so a run never
-# replaces data it did not write.
+# replaces data it did not write.  The flagged current rows feed two writes, so
+# they are kept for the length of the job (recomputed if an executor is lost)
+# and released when the writes are done.
 
 def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
                      quarantine_path: str, report_path: str) -> DataFrame:
@@ -120,9 +139,13 @@ def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
     number of silver rows.  Returns the written silver table.
     """
     raw = spark.read.schema(SCHEMAS["purchases"]).parquet(source_path)
-    result = ingest_sales(raw)
-    result.silver.write.parquet(silver_path)
-    result.quarantine.write.parquet(quarantine_path)
+    flagged = flag_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _sales_result(flagged, raw.columns)
+        result.silver.write.parquet(silver_path)
+        result.quarantine.write.parquet(quarantine_path)
+    finally:
+        flagged.unpersist()
     silver = spark.read.parquet(silver_path)
     quarantine = spark.read.parquet(quarantine_path)
     tagged = (silver.select(F.lit(None).cast("string").alias("reason"),
@@ -144,10 +167,14 @@ def run_transactions_ingest(spark: SparkSession, source_path: str, silver_path:
     heavy day across several files instead of one task.
     """
     raw = spark.read.schema(SCHEMAS["txns"]).parquet(source_path)
-    result = ingest_transactions(raw)
-    (result.silver.hint("rebalance", "transaction_date")
-     .write.partitionBy("transaction_date").parquet(silver_path))
-    result.quarantine.write.parquet(quarantine_path)
+    flagged = flag_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _transactions_result(flagged)
+        (result.silver.hint("rebalance", "transaction_date")
+         .write.partitionBy("transaction_date").parquet(silver_path))
+        result.quarantine.write.parquet(quarantine_path)
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(silver_path).select(*SILVER_TRANSACTION_COLUMNS)
 
 
@@ -155,8 +182,12 @@ def run_contract_validation(spark: SparkSession, source_path: str, valid_path: s
                             quarantine_path: str) -> DataFrame:
     """Validate submitted contracts; write valid ones and, apart, invalid ones with errors."""
     checked = validate_contracts(spark.read.schema(SCHEMAS["data_contracts"]).parquet(source_path))
-    checked.filter("valid").write.parquet(valid_path)
-    checked.filter(~F.col("valid")).write.parquet(quarantine_path)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.filter("valid").write.parquet(valid_path)
+        checked.filter(~F.col("valid")).write.parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     return spark.read.parquet(valid_path).unionByName(spark.read.parquet(quarantine_path))
 
 
