@@ -373,3 +373,12 @@ def customer_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.channel_daily_revenue_change(
         ingest.ingest_transactions(_txns(spark, data_dir)).silver)
+
+
+def vip_spend_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.vip_spend_share_by_month(_purchases(spark, data_dir), _vips(spark, data_dir))
+
+
+def owner_contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.owner_contract_coverage(_products(spark, data_dir),
+                                           read_table(spark, data_dir, "data_contracts"))

@@ -134,6 +134,18 @@ def validation_summary(tables: dict[str, DataFrame], rules: DataFrame) -> DataFr
                     "row_count"))
 
 
+
+def owner_contract_coverage(products: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per product owner: products, and how many have a valid contract of the same name."""
+    valid_names = (validate_contracts(contracts).filter("valid")
+                   .select("name").distinct().withColumn("__covered", F.lit(True)))
+    covered = F.coalesce(F.col("__covered"), F.lit(False))
+    return (products.select("name", "owner").join(valid_names, "name", "left")
+            .groupBy("owner")
+            .agg(F.count(F.lit(1)).alias("products"),
+                 F.count_if(covered).alias("with_valid_contract"),
+                 F.count_if(~covered).alias("without_valid_contract")))
+
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------
 
 _SLA_VALUE = ("CASE WHEN regexp_matches(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$') THEN "
@@ -206,3 +218,13 @@ SELECT table_name, bool_and(bad / n <= threshold) AS passed,
   MAX(n) AS row_count
 FROM measured GROUP BY table_name
 """
+
+OWNER_CONTRACT_COVERAGE_SQL = f"""
+WITH checked AS ({VALIDATE_CONTRACTS_SQL}),
+valid_names AS (SELECT DISTINCT name FROM checked WHERE valid)
+SELECT p.owner, COUNT(*) AS products,
+  COUNT(*) FILTER (WHERE v.name IS NOT NULL) AS with_valid_contract,
+  COUNT(*) FILTER (WHERE v.name IS NULL) AS without_valid_contract
+FROM data_products p LEFT JOIN valid_names v ON p.name = v.name
+GROUP BY p.owner
+"""

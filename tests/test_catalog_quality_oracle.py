@@ -18,6 +18,7 @@ CASES = [
     ("validation_summary", quality.VALIDATION_SUMMARY_SQL),
     ("staff_seniority", staff.STAFF_SENIORITY_SQL),
     ("domain_summary", staff.DOMAIN_SUMMARY_SQL),
+    ("owner_contract_coverage", quality.OWNER_CONTRACT_COVERAGE_SQL),
 ]
 
 
