@@ -171,6 +171,28 @@ def _assign_numbers(key_names: Sequence[str], keep: Sequence[str], names: Sequen
     return assign
 
 
+def _range_layout(df: DataFrame, order: Sequence[Column],
+                  num_partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, pinned, with its partition id.
+
+    A row id as the last sort key lets the sampled range split divide even a
+    large group of identical rows (they keep an arbitrary but fixed order).
+    Later passes must see the same rows in the same partitions; a reliable
+    checkpoint (in the shared checkpoint folder) pins the split and the sort,
+    and cuts the lineage if an executor is lost afterwards.  Eager: it runs the
+    shuffle and the checkpoint write.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = list(order) + [F.col(_ROW).asc()]
+    return (df.withColumn(_ROW, F.monotonically_increasing_id())
+            .repartitionByRange(n, *sort)
+            .sortWithinPartitions(*sort)
+            .checkpoint(eager=True)
+            .withColumn(_PID, F.spark_partition_id()))
+
+
 def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequence[str],
                 tie_keys: Sequence[Column] = (), num_partitions: int | None = None,
                 names: Sequence[str] = ("row_num", "rank", "dense_rank")) -> DataFrame:
@@ -187,20 +209,7 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
     per partition); and a broadcast of those offsets back onto the partitions.
     The call is eager: it runs the shuffle and the checkpoint write.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A row id as the last key lets the range split divide even a large group
-    # of identical rows; such rows may take their numbers in any order.
-    order = list(rank_keys) + list(tie_keys) + [F.col(_ROW).asc()]
-    # Both passes must see the same rows in the same partitions; a reliable
-    # checkpoint (in the shared checkpoint folder) pins the sampled range split
-    # and the sort, and cuts the lineage if an executor is lost later.
-    ordered = (df.withColumn(_ROW, F.monotonically_increasing_id())
-               .repartitionByRange(n, *order)
-               .sortWithinPartitions(*order)
-               .checkpoint(eager=True)
-               .withColumn(_PID, F.spark_partition_id()))
+    ordered = _range_layout(df, list(rank_keys) + list(tie_keys), num_partitions)
 
     summary_schema = T.StructType([
         T.StructField(_PID, T.IntegerType()), T.StructField("rows", T.LongType()),
@@ -352,15 +361,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     one small task (one row per partition), and added back in a second pass.
     Rows tied on the whole order take an arbitrary but fixed order.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order) + [F.col(_ROW).asc()]
-    ordered = (df.withColumn(_ROW, F.monotonically_increasing_id())
-               .repartitionByRange(n, *sort)
-               .sortWithinPartitions(*sort)
-               .checkpoint(eager=True)
-               .withColumn(_PID, F.spark_partition_id()))
+    ordered = _range_layout(df, [F.col(k).asc_nulls_first() for k in keys] + list(order),
+                            num_partitions)
     summary_schema = T.StructType([
         T.StructField(_PID, T.IntegerType()), T.StructField("groups", T.LongType()),
         T.StructField("last_sum", T.DoubleType()), T.StructField("last_count", T.LongType()),
