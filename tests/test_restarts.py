@@ -123,3 +123,35 @@ def test_stream_tier_summary_state_survives_restart(spark, folder):
     assert run() == {"premium": (2, 1, 0.7), "basic": (2, 1, 0.1)}
     part("c", [t(5, 1500.0, "partner")])
     assert run() == {"premium": (2, 1, 0.7), "basic": (2, 1, 0.1), "standard": (1, 1, 0.5)}
+
+
+def test_daily_totals_publish_days_once_their_allowance_passed(spark, folder):
+    from ledgerline.streaming.feeds import published_daily_totals, stream_daily_customer_totals
+    source = os.path.join(folder, "source")
+    sink, checkpoint = os.path.join(folder, "sink"), os.path.join(folder, "ck")
+    d = dt.date
+
+    def sale_on(sale_id, customer, day, recorded):
+        return (sale_id, customer, 10.0, d(2026, 1, day), "COMPLETED",
+                dt.datetime(2026, 1, recorded, 10, 0, 0))
+
+    write_part(spark, folder, "a", [sale_on(1, 1, 1, 1), sale_on(2, 2, 2, 2)])
+    write_part(spark, folder, "b", [sale_on(3, 3, 5, 5)])
+    write_part(spark, folder, "c", [sale_on(4, 1, 1, 6)])
+
+    def run():
+        stream = (spark.readStream.schema(PURCHASES_SCHEMA)
+                  .option("maxFilesPerTrigger", 1).parquet(f"{source}/*"))
+        return stream_daily_customer_totals(stream, sink, checkpoint)
+
+    final = {(r["customer_id"], r["sale_date"].day): (r["daily_total"], r["txn_count"], r["late_rows"])
+             for r in run().collect()}
+    assert final == {(1, 1): (10.0, 1, 1), (2, 2): (10.0, 1, 0), (3, 5): (10.0, 1, 0)}
+    published = {(r["customer_id"], r["sale_date"].day): (r["daily_total"], r["late_rows"])
+                 for r in published_daily_totals(spark, sink).collect()}
+    assert published == {(1, 1): (10.0, 1), (2, 2): (10.0, 0)}
+    write_part(spark, folder, "d", [sale_on(5, 4, 9, 9)])
+    run()
+    published = {(r["customer_id"], r["sale_date"].day)
+                 for r in published_daily_totals(spark, sink).collect()}
+    assert published == {(1, 1), (2, 2), (3, 5)}
