@@ -215,8 +215,8 @@ def contract_status_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name)
-            for name in ("txns", "purchases", "data_products")}
+    # Reads are lazy: only the tables some rule names are ever scanned.
+    return {name: read_table(spark, data_dir, name) for name in tables.RAW_TABLES}
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,8 @@ def measure_rules(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
         by_table.setdefault(r["table_name"], []).append(r)
     parts = []
     for table_name, table_rules in by_table.items():
+        if table_name not in tables:
+            raise ValueError(f"rule table {table_name!r} is not among {sorted(tables)}")
         df = tables[table_name]
         aggs = [F.count(F.lit(1)).alias("__n")]
         aggs += [_rule_value(r["check_kind"], r["column_name"]).alias(f"__r{i}")
