@@ -32,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = " ".join((getattr(jobs, name).__doc__ or "").split())
+            print(f"{name:36} {doc}")
         return
     if args.job not in job_names() or not args.data_dir:
         parser.error("give a job name from --list and a data folder")

@@ -10,9 +10,10 @@ def test_lists_every_job():
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         cli.main(["--list"])
-    names = out.getvalue().split()
+    names = [line.split()[0] for line in out.getvalue().splitlines()]
     assert "top_days_with_change" in names and "stream_tier_summary" in names
     assert all(not n.startswith("_") for n in names)
+    assert all(len(line.split()) > 1 for line in out.getvalue().splitlines())
 
 
 def test_runs_a_job(spark, sf_dir):
