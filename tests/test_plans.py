@@ -44,3 +44,10 @@ def test_small_vip_list_is_broadcast(spark, sf_dir):
 
 def test_top_k_does_not_sort_the_whole_table(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan_text(jobs.top_transactions(spark, sf_dir))
+
+
+def test_split_window_passes_do_not_shuffle_again(spark, sf_dir):
+    for name in ("customer_running_total", "global_amount_rank"):
+        text = plan_text(getattr(jobs, name)(spark, sf_dir))
+        assert "hashpartitioning" not in text and "rangepartitioning" not in text, name
+        assert "MapInArrow" in text and "BroadcastExchange" in text, name
