@@ -467,3 +467,8 @@ def owner_contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product owner, products with and without a valid contract of the same name."""
     return quality.owner_contract_coverage(_products(spark, data_dir),
                                            read_table(spark, data_dir, "data_contracts"))
+
+
+def load_target_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer of load targets: targets, loads writing them, and products listing them."""
+    return catalog.load_target_layers(_products(spark, data_dir), _loads(spark, data_dir))

@@ -90,6 +90,26 @@ def critical_products_without_loads(products: DataFrame, load_jobs: DataFrame,
             .select("name", "owner", "sla_hours", "unloaded_tables"))
 
 
+def load_target_layers(products: DataFrame, load_jobs: DataFrame) -> DataFrame:
+    """Per layer of load targets (the text before the first '.'), targets, loads and products.
+
+    ``products_listing`` counts products whose tables list at least one of the
+    layer's load targets.  Loads are reduced to one row per target before the
+    join with product entries.
+    """
+    targets = (load_jobs.groupBy("target").agg(F.count(F.lit(1)).alias("loads"))
+               .withColumn("layer", F.substring_index("target", ".", 1)))
+    listing = (product_entries(products).join(
+        targets.select(F.col("target").alias("table_name"), "layer"), "table_name")
+        .groupBy("layer").agg(F.count_distinct("name").alias("products_listing")))
+    per_layer = targets.groupBy("layer").agg(F.count(F.lit(1)).alias("targets"),
+                                             F.sum("loads").alias("loads"))
+    return (per_layer.join(listing, "layer", "left")
+            .select("layer", "targets", "loads",
+                    F.coalesce("products_listing", F.lit(0).cast("long"))
+                    .alias("products_listing")))
+
+
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------
 
 CRITICAL_PRODUCTS_SQL = """
@@ -134,3 +154,17 @@ unloaded AS (
 SELECT c.name, c.owner, c.sla_hours, u.unloaded_tables
 FROM critical c JOIN unloaded u ON c.name = u.name
 """
+
+LOAD_TARGET_LAYERS_SQL = """
+WITH targets AS (
+  SELECT target, split_part(target, '.', 1) AS layer, COUNT(*) AS loads
+  FROM load_jobs GROUP BY target),
+entries AS (SELECT DISTINCT name, unnest(tables) AS table_name FROM data_products),
+listing AS (
+  SELECT t.layer, COUNT(DISTINCT e.name) AS products_listing
+  FROM entries e JOIN targets t ON e.table_name = t.target GROUP BY t.layer)
+SELECT t.layer, COUNT(*) AS targets, CAST(SUM(t.loads) AS BIGINT) AS loads,
+  COALESCE(MAX(l.products_listing), 0) AS products_listing
+FROM targets t LEFT JOIN listing l ON t.layer = l.layer
+GROUP BY t.layer
+"""

@@ -136,7 +136,6 @@ def validation_summary(tables: dict[str, DataFrame], rules: DataFrame) -> DataFr
                     "row_count"))
 
 
-
 def owner_contract_coverage(products: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per product owner: products, and how many have a valid contract of the same name."""
     valid_names = (validate_contracts(contracts).filter("valid")

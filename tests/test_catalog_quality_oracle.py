@@ -19,6 +19,7 @@ CASES = [
     ("staff_seniority", staff.STAFF_SENIORITY_SQL),
     ("domain_summary", staff.DOMAIN_SUMMARY_SQL),
     ("owner_contract_coverage", quality.OWNER_CONTRACT_COVERAGE_SQL),
+    ("load_target_layers", catalog.LOAD_TARGET_LAYERS_SQL),
 ]
 
 
