@@ -147,6 +147,7 @@ def owner_contract_coverage(products: DataFrame, contracts: DataFrame) -> DataFr
                  F.count_if(covered).alias("with_valid_contract"),
                  F.count_if(~covered).alias("without_valid_contract")))
 
+
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------
 
 _SLA_VALUE = ("CASE WHEN regexp_matches(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$') THEN "
