@@ -2,6 +2,7 @@
 
     python -m ledgerline top_days_with_change /data/raw --show 20
     python -m ledgerline ingest_transactions_silver /data/raw --output /data/out/silver
+    python -m ledgerline customer_ranking /data/raw --explain
     python -m ledgerline --list
 
 Without ``--output`` the first ``--show`` rows are printed; with it the whole
@@ -29,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result to this Parquet folder")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     if args.list:
@@ -41,7 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     from ledgerline.session import build_session
     spark = build_session(f"ledgerline {args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
-    if args.output:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)

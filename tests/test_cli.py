@@ -21,3 +21,10 @@ def test_runs_a_job(spark, sf_dir):
     with contextlib.redirect_stdout(out):
         cli.main(["domain_summary", sf_dir, "--show", "3"])
     assert "total_pipelines" in out.getvalue()
+
+
+def test_explains_a_job(spark, sf_dir):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        cli.main(["tier_summary_native", sf_dir, "--explain"])
+    assert "PushedFilters" in out.getvalue()
