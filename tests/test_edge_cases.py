@@ -281,3 +281,32 @@ def test_running_sum_splits_one_hot_key(spark):
     got = running_sum(df, ["k"], [F.col("id").asc()], "v", num_partitions=7)
     values = sorted(r["running_total"] for r in got.collect())
     assert values == [float(i) for i in range(1, 5001)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 5), st.integers(0, 3),
+                               st.sampled_from(["COMPLETED", "PENDING", None])),
+                     min_size=1, max_size=40),
+       split=st.integers(min_value=0, max_value=40))
+def test_latest_version_per_key_random(spark, rows, split):
+    from ledgerline.plans.ingest import latest_per_key
+    from ledgerline.plans.loads import upsert_latest
+    # Rows with the same key and time are exact copies, as in the raw feeds.
+    full = [(k, 1, float(k), day(1), status, dt.datetime(2026, 1, 1, t))
+            for k, t, status in rows]
+    by_key_time = {}
+    for r in full:
+        by_key_time.setdefault((r[0], r[5]), r)
+    full = [by_key_time[(r[0], r[5])] for r in full]
+    want = {}
+    for r in full:
+        if r[0] not in want or r[5] > want[r[0]][5]:
+            want[r[0]] = r
+    df = spark.createDataFrame(full, PURCHASES_SCHEMA)
+    got = {r["sale_id"]: tuple(r) for r in latest_per_key(df, "sale_id", "recorded_at").collect()}
+    assert got == want
+    first = spark.createDataFrame(full[:split], PURCHASES_SCHEMA)
+    second = spark.createDataFrame(full[split:], PURCHASES_SCHEMA)
+    merged = upsert_latest(upsert_latest(second, first, "sale_id", "recorded_at"),
+                           second, "sale_id", "recorded_at")
+    assert {r["sale_id"]: tuple(r) for r in merged.collect()} == want
