@@ -155,3 +155,35 @@ def test_daily_totals_publish_days_once_their_allowance_passed(spark, folder):
     published = {(r["customer_id"], r["sale_date"].day)
                  for r in published_daily_totals(spark, sink).collect()}
     assert published == {(1, 1), (2, 2), (3, 5)}
+
+
+def test_stream_quality_monitor_matches_batch_checks(spark, folder):
+    from ledgerline.operators.quality import quality_checks
+    from ledgerline.sources.tables import QUALITY_RULES_SCHEMA, TXNS_SCHEMA
+    from ledgerline.streaming.feeds import stream_quality_monitor
+    source = os.path.join(folder, "txns")
+
+    def t(i, customer, amount, status, channel):
+        return (i, customer, amount, status, "2026-01-01", channel, "s", ts(1))
+
+    parts = {"a": [t(1, 1, 5.0, "completed", "online"), t(1, 1, 5.0, "completed", "online"),
+                   t(2, None, -3.0, "Completed", None)],
+             "b": [t(3, 2, None, None, "retail"), t(2, 2, 7.0, "failed", "retail")]}
+    for name, rows in parts.items():
+        spark.createDataFrame(rows, TXNS_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(source, name))
+    # Made-up rules, with duplicate checks on two different columns.
+    rules = spark.createDataFrame([
+        ("ids", "txns", "transaction_id", "duplicate_fraction", 0.0),
+        ("customers", "txns", "customer_id", "duplicate_fraction", 0.5),
+        ("amount_null", "txns", "amount", "null_fraction", 0.1),
+        ("amount_neg", "txns", "amount", "negative_fraction", 0.1),
+        ("status_known", "txns", "status", "unknown_value_fraction", 0.5),
+    ], QUALITY_RULES_SCHEMA)
+    stream = spark.readStream.schema(TXNS_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{source}/*")
+    got = sorted(tuple(r) for r in stream_quality_monitor(
+        stream, rules, os.path.join(folder, "sink"), os.path.join(folder, "ck")).collect())
+    batch = spark.read.schema(TXNS_SCHEMA).parquet(f"{source}/*")
+    want = sorted(tuple(r) for r in quality_checks({"txns": batch}, rules).collect())
+    assert got == want
