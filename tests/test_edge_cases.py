@@ -310,3 +310,39 @@ def test_latest_version_per_key_random(spark, rows, split):
     merged = upsert_latest(upsert_latest(second, first, "sale_id", "recorded_at"),
                            second, "sale_id", "recorded_at")
     assert {r["sale_id"]: tuple(r) for r in merged.collect()} == want
+
+
+def _half_up(x):
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([None, 1, 2, 3, 4]),
+                               st.sampled_from([None, 0.0, 10.0, 20.0, 35.0]),
+                               st.sampled_from(["COMPLETED", "COMPLETED", "PENDING"])),
+                     min_size=1, max_size=30))
+def test_top_days_random_tables(spark, rows):
+    data = [(i, c, a, day(d) if d else None, s, TS) for i, (c, d, a, s) in enumerate(rows)]
+    got = [tuple(r) for r in sales.top_days_with_change(
+        spark.createDataFrame(data, PURCHASES_SCHEMA), n=2).collect()]
+    totals = {}
+    for _, c, a, d, s, _ in data:
+        if s != "COMPLETED":
+            continue
+        key = (c, d)
+        totals.setdefault(key, None)
+        if a is not None:
+            totals[key] = (totals[key] or 0.0) + a
+    want = []
+    for c in sorted({c for c, _ in totals}, key=lambda v: (v is not None, v or 0)):
+        days = sorted((d for cc, d in totals if cc == c), key=lambda v: (v is not None, v))
+        prev = {d: (totals[(c, days[i - 1])] if i else None) for i, d in enumerate(days)}
+        order = sorted(days, key=lambda d: (totals[(c, d)] is None, -(totals[(c, d)] or 0.0),
+                                            days.index(d)))
+        for d in order[:2]:
+            cur, before = totals[(c, d)], prev[d]
+            pct = (None if cur is None or before is None or before == 0
+                   else _half_up((cur - before) / before * 100))
+            want.append((c, d, cur, before, pct))
+    assert got == want
