@@ -346,3 +346,36 @@ def test_top_days_random_tables(spark, rows):
                    else _half_up((cur - before) / before * 100))
             want.append((c, d, cur, before, pct))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(1, 12),
+                               st.sampled_from([None, 5.0, 10.0]),
+                               st.sampled_from(["COMPLETED", "FAILED"])),
+                     min_size=1, max_size=40))
+def test_streaks_random_tables(spark, rows):
+    data = [(i, c, a, day(d), s, TS) for i, (c, d, a, s) in enumerate(rows)]
+    got = sorted((tuple(r) for r in sales.customer_activity_streaks(
+        spark.createDataFrame(data, PURCHASES_SCHEMA)).collect()),
+        key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
+    per_customer = {}
+    for _, c, a, d, s, _ in data:
+        if s == "COMPLETED":
+            per_customer.setdefault(c, {}).setdefault(d, []).append(a)
+    want = []
+    for c in sorted(per_customer, key=lambda v: (v is not None, v or 0)):
+        days = sorted(per_customer[c])
+        runs, current = [], [days[0]]
+        for d in days[1:]:
+            if (d - current[-1]).days == 1:
+                current.append(d)
+            else:
+                runs.append(current)
+                current = [d]
+        runs.append(current)
+        for run in runs:
+            amounts = [a for d in run for a in per_customer[c][d]]
+            present = [a for a in amounts if a is not None]
+            want.append((c, run[0], run[-1], len(run), len(amounts),
+                         sum(present) if present else None))
+    assert got == want
