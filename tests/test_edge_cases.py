@@ -379,3 +379,20 @@ def test_streaks_random_tables(spark, rows):
             want.append((c, run[0], run[-1], len(run), len(amounts),
                          sum(present) if present else None))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["completed", "failed", None]),
+                               st.integers(0, 2)),
+                     min_size=1, max_size=30))
+def test_duplicate_report_random_tables(spark, rows):
+    data = [(i, 7, 1.0, s, "2026-01-01", "online", "src", dt.datetime(2026, 1, 1, h))
+            for i, s, h in rows]
+    got = {r["transaction_id"]: (r["rows"], r["versions"], r["status_changed"]) for r in
+           tx.duplicate_id_report(spark.createDataFrame(data, TXNS_SCHEMA)).collect()}
+    want = {}
+    for i in {r[0] for r in data}:
+        mine = [r for r in data if r[0] == i]
+        if len(mine) > 1:
+            want[i] = (len(mine), len(set(mine)), len({r[3] for r in mine}) > 1)
+    assert got == want
