@@ -5,6 +5,7 @@ Values are made up for the tests; expected results were worked out by hand.
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -396,3 +397,25 @@ def test_duplicate_report_random_tables(spark, rows):
         if len(mine) > 1:
             want[i] = (len(mine), len(set(mine)), len({r[3] for r in mine}) > 1)
     assert got == want
+
+
+_SLA_PIECES = ["", " ", "\t", "+", "-", "0", "4", "12", "9223372036854775808", ".", ".0", ".00",
+               ".5", "e2", "abc", "1e2"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.lists(st.sampled_from(_SLA_PIECES), min_size=0, max_size=4)
+                      .map("".join), min_size=1, max_size=25))
+def test_sla_text_parsing_random(spark, texts):
+    def expected(text):
+        stripped = text.strip(" \t\n\x0b\f\r")
+        m = re.fullmatch(r"([+-]?[0-9]+)(\.0*)?", stripped)
+        if not m:
+            return None
+        value = int(m.group(1))
+        return value if -2**63 <= value < 2**63 else None
+
+    rows = [(f"c{i}", "o", t, []) for i, t in enumerate(texts)]
+    got = {r["name"]: r["sla_value"] for r in
+           quality.validate_contracts(spark.createDataFrame(rows, DATA_CONTRACTS_SCHEMA)).collect()}
+    assert got == {f"c{i}": expected(t) for i, t in enumerate(texts)}
