@@ -8,6 +8,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.plans.loads import LoadConfig, load_table, merge_into, restartable_copy
@@ -187,3 +189,29 @@ def test_stream_quality_monitor_matches_batch_checks(spark, folder):
     batch = spark.read.schema(TXNS_SCHEMA).parquet(f"{source}/*")
     want = sorted(tuple(r) for r in quality_checks({"txns": batch}, rules).collect())
     assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 6), st.integers(0, 20),
+                               st.sampled_from(["COMPLETED", "PENDING"])),
+                     min_size=1, max_size=25),
+       cuts=st.lists(st.integers(0, 25), max_size=3))
+def test_first_delivery_random_batches(spark, rows, cuts):
+    folder = tempfile.mkdtemp(prefix="ledgerline-restart-")
+    # Rows equal in id and time are copies, and the feed arrives in time order.
+    by_key = {}
+    for sale_id, minute, status in rows:
+        by_key.setdefault((sale_id, minute), (sale_id, 1, 10.0, dt.date(2026, 1, 1), status,
+                                              dt.datetime(2026, 1, 1, 0, minute)))
+    feed = sorted((by_key[(s, m)] for s, m, _ in rows), key=lambda r: r[5])
+    bounds = sorted({0, len(feed), *[min(c, len(feed)) for c in cuts]})
+    for n, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        write_part(spark, folder, f"p{n:02d}", feed[lo:hi])
+    stream = (spark.readStream.schema(PURCHASES_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(os.path.join(folder, "source", "*")))
+    got = as_set(stream_sales_ingest(stream, os.path.join(folder, "sink"),
+                                     os.path.join(folder, "ck")))
+    first = {}
+    for r in feed:
+        first.setdefault(r[0], r)
+    assert got == sorted(first.values())
