@@ -419,3 +419,30 @@ def test_sla_text_parsing_random(spark, texts):
     got = {r["name"]: r["sla_value"] for r in
            quality.validate_contracts(spark.createDataFrame(rows, DATA_CONTRACTS_SCHEMA)).collect()}
     assert got == {f"c{i}": expected(t) for i, t in enumerate(texts)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(1, 6),
+                               st.sampled_from([None, 1, 2, 3]),
+                               st.sampled_from([None, 0.0, 5.0, 12.5]), st.integers(0, 3)),
+                     min_size=1, max_size=40))
+def test_running_total_random_tables(spark, rows):
+    data = [(sale_id, c, a, day(d) if d else None, "COMPLETED",
+             dt.datetime(2026, 1, 10, h)) for c, sale_id, d, a, h in rows]
+    got = sorted((tuple(r) for r in sales.customer_running_total(
+        spark.createDataFrame(data, PURCHASES_SCHEMA)).collect()),
+        key=lambda t: (str(t[0]), str(t[2]), t[1], str(t[3]), str(t[4])))
+
+    def order(r):
+        sale_id, _, a, d, _, rec = r
+        return ((d is not None, d or day(1)), sale_id, rec, (a is not None, a or 0.0))
+
+    want = []
+    for c in {r[1] for r in data}:
+        total = None
+        for r in sorted((r for r in data if r[1] == c), key=order):
+            if r[2] is not None:
+                total = (total or 0.0) + r[2]
+            want.append((c, r[0], r[3], r[2], total))
+    want.sort(key=lambda t: (str(t[0]), str(t[2]), t[1], str(t[3]), str(t[4])))
+    assert got == want
