@@ -446,3 +446,22 @@ def test_running_total_random_tables(spark, rows):
             want.append((c, r[0], r[3], r[2], total))
     want.sort(key=lambda t: (str(t[0]), str(t[2]), t[1], str(t[3]), str(t[4])))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(1, 5),
+                               # Binary-exact amounts: sums do not depend on their order.
+                               st.sampled_from([None, 100.0, 100.25, 100.5, 99.75, 250.0, 40.0])),
+                     min_size=1, max_size=40))
+def test_active_customers_random_tables(spark, rows):
+    data = [(i, c, a, day(d), "COMPLETED", TS) for i, (c, d, a) in enumerate(rows)]
+    got = {r["customer_id"]: tuple(r) for r in sales.active_customers(
+        spark.createDataFrame(data, PURCHASES_SCHEMA)).collect()}
+    want = {}
+    for c in {r[1] for r in data}:
+        mine = [r for r in data if r[1] == c]
+        amounts = [r[2] for r in mine if r[2] is not None]
+        mean = _half_up(sum(amounts) / len(amounts)) if amounts else None
+        if len(mine) > 3 and mean is not None and mean > 100:
+            want[c] = (c, len({r[3] for r in mine}), len(mine), mean)
+    assert got == want
