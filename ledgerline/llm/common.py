@@ -15,6 +15,10 @@ from ledgerline.session import fresh_path
 SPACE = r"\x20\x09-\x0D"
 
 
+# A column that an operator adds to documents for a while.
+SCRATCH = "__content"
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -42,6 +46,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_key(content: Column) -> Column:
+    """Names a row by its doc_id, NULL too, and a column that stands for its text."""
+    return F.concat_ws(":", content.cast("string"), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")))
+
+
+def keep_rows(docs: DataFrame, content: Column, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is in ``kept.key``, once each, with all columns."""
+    keyed = docs.select(row_key(content).alias("key"), F.struct(*(
+        F.col(f"`{name}`") for name in docs.columns if name != SCRATCH)).alias("doc"))
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select("doc.*")
+
+
 def text_groups(batch: pa.RecordBatch, most_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
     """A batch of (id, text) as slices of about ``most_bytes`` of text, NULL texts as empty ones."""
     names, texts = batch.column(0), pc.fill_null(batch.column(1), "")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import SPACE, read_documents, saved, whole_text
+from ledgerline.llm.common import SPACE, keep_rows, read_documents, row_key, saved, whole_text
 from ledgerline.session import fresh_path
 
 DEFAULT_BUCKETS = 64
@@ -89,10 +89,5 @@ def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_documents(docs: DataFrame, index: str) -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
-    def key(digest: Column) -> Column:
-        return F.concat_ws(":", digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("none")))
-
-    kept = deduplicate(docs, index).where("kept").select(key(F.col("text_sha256")).alias("key"))
-    return (docs.select(key(F.lower(F.hex(text_digest(whole_text())))).alias("key"),
-                        F.struct("*").alias("doc"))
-            .join(kept, "key").dropDuplicates(["key"]).select("doc.*"))
+    kept = deduplicate(docs, index).where("kept").select(row_key(F.col("text_sha256")).alias("key"))
+    return keep_rows(docs, F.sha2(normalised(whole_text()), 256), kept)

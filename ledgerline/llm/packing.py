@@ -183,7 +183,11 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[tokenizer_json]
 
 
+def read_tokenizer(folder: str) -> str:
+    """The definition of the tokenizer that :data:`TOKENIZER_FILE` names, which tasks get as text."""
+    return Path(folder, TOKENIZER_FILE).read_text(encoding="utf-8")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 4096 tokens, by the tokenizer in ``TOKENIZER_DIR``."""
-    tokenizer = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
-    return pack(read_documents(spark, data_dir), tokenizer)
+    return pack(read_documents(spark, data_dir), read_tokenizer(os.environ["TOKENIZER_DIR"]))

@@ -175,6 +175,12 @@ def fit_cumulative_link(row: np.ndarray, feature: np.ndarray, grade: np.ndarray,
     return values[:features], np.sort(values[features:])
 
 
+def _grades(texts: pa.Array, model: GradeModel) -> np.ndarray:
+    text, feature = text_features(texts, model.features)
+    weights = model.weights[np.searchsorted(model.features, feature)]
+    return model.at_least(np.bincount(text, weights=weights, minlength=len(texts)))
+
+
 def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     """Grade every row's text.
 
@@ -186,11 +192,7 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, texts in text_groups(batch, GROUP_BYTES):
-                text, feature = text_features(texts, model.features)
-                scores = np.bincount(
-                    text, weights=model.weights[np.searchsorted(model.features, feature)],
-                    minlength=len(texts))
-                reached = model.at_least(scores)
+                reached = _grades(texts, model)
                 yield pa.RecordBatch.from_arrays(
                     [names, pa.array(reached.sum(axis=1)), pa.array(reached[:, -1]),
                      pa.array(reached[:, -1] >= 0.5)],
@@ -200,6 +202,19 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
         run, "doc_id bigint, expected_grade double, best_probability double, selected boolean")
 
 
+def select_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
+    """The rows that :func:`grade_documents` selects, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(batch))), batch.column("text")], names=["row", "text"])
+            for places, texts in text_groups(rows, GROUP_BYTES):
+                good = _grades(texts, model)[:, -1] >= 0.5
+                yield batch.take(places.filter(pa.array(good)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def label_grades(labels: DataFrame) -> DataFrame:
     """Ratings from quality and toxicity labels: 0 low quality, 1 toxic, 2 good."""
     return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)

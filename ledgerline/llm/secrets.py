@@ -188,3 +188,14 @@ def redacted(text: Column, mark: str = "[SECRET]") -> Column:
                 state["text"], F.substring(text, state["at"] + 1, F.length(text)))))
 
     return let(scan_text(text), cut)
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """All rows and columns, with secrets in ``text`` replaced and ``n_chars``, if there, counted anew.
+
+    A NULL text stays NULL.
+    """
+    changed = docs.withColumn("text", redacted(F.col("text")))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed
