@@ -96,6 +96,13 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(same) / float(entries)
 
 
+def _place_among(cuts: list[int], value: Column) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by binary search; 0 for NULL."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+    return let(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda cuts: F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at)))
+
+
 def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     """doc_id, text and fingerprint of every row with the text and fingerprint of the next one.
 
@@ -107,9 +114,7 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     docs = docs.select("doc_id", whole_text().alias("text"))
     cuts = docs.agg(F.percentile_approx(
         "doc_id", [i / blocks for i in range(1, blocks)], 20 * blocks)).first()[0] or []
-    cuts = F.array(*(F.lit(c) for c in sorted(set(cuts)))).cast("array<bigint>")
-    docs = docs.withColumn("block", F.coalesce(
-        F.size(F.filter(cuts, lambda cut: cut <= F.col("doc_id"))), F.lit(0)))
+    docs = docs.withColumn("block", _place_among(sorted(set(cuts)), F.col("doc_id")) if cuts else F.lit(0))
     order = [F.col("doc_id").asc_nulls_first(), F.col("text")]
     own = Window.partitionBy("block").orderBy(*order)
     rows = docs.withColumn("fingerprint", fingerprint(F.col("text"))).withColumns({
@@ -126,15 +131,17 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
         "next_fingerprint")
 
 
-def compare_edits(docs: DataFrame, blocks: int = 64) -> DataFrame:
+def compare_edits(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """Fingerprint every text, an edited copy of it, and compare both and the next text.
 
     The edited copy has the last quarter of its characters replaced by as many
-    first characters of the next document (see :func:`with_next`).  Returns
+    first characters of the next document (see :func:`with_next`; ``blocks``
+    defaults to four for each shuffle partition).  Returns
     doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next.  NULL text counts as empty; other columns are
     ignored; no rows give no rows.
     """
+    blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     quarter = F.floor(F.length("text") / 4).cast("int")
     rows = with_next(docs, blocks).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.length("text") - quarter),

@@ -14,29 +14,60 @@ WORDS_PER_CALL = 500
 REMEMBERED_WORDS = 1_000_000
 
 
-class WordEncoder:
-    """Encodes batches of texts by encoding each distinct word once.
+class RememberedWords:
+    """Ids of distinct words, each encoded once by ``encode_words``.
 
-    It suits a tokenizer that drops white space and marks the end of a word
-    part with ``</w>``: there, a text's ids are its words' ids in a row.  Up to
-    :data:`REMEMBERED_WORDS` words are remembered between batches; that saves
-    time and changes no result.
+    Up to :data:`REMEMBERED_WORDS` words are remembered between batches; that
+    saves time and changes no result.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    def __init__(self, kind: pa.DataType):
+        self.kind = kind
         self._forget()
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
+        self.words = pa.array([], self.kind)
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
+        raise NotImplementedError
+
+    def look_up(self, coded: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's start (with the end last)."""
+        known = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(pc.is_null(known))
+        if len(new):
+            if len(self.words) + len(new) > REMEMBERED_WORDS:
+                self._forget()
+                new = coded.dictionary
+            ids, sizes = self.encode_words(new)
+            self.words = pa.concat_arrays([self.words, new])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+            known = pc.index_in(coded.dictionary, value_set=self.words)
+        word = known.to_numpy()[coded.indices.to_numpy()]
+        sizes = (self.starts[1:] - self.starts[:-1])[word]
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.starts[word] - places[:-1], sizes) + np.arange(places[-1])], places
+
+
+class WordEncoder(RememberedWords):
+    """Encodes batches of texts with a tokenizer, each distinct word once.
+
+    It suits a tokenizer that drops white space and marks the end of a word
+    part with ``</w>``: there, a text's ids are its words' ids in a row.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(pa.string())
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.replace_substring(pc.utf8_normalize(words, form="NFC"), "İ", "i̇")
         parts = pc.count_substring_regex(plain, WORD_PARTS).to_numpy(zero_copy_only=False)
         words = words.to_pylist()
@@ -68,21 +99,7 @@ class WordEncoder:
         coded = lists.flatten().dictionary_encode()
         if not len(coded):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64)
-        known = pc.index_in(coded.dictionary, value_set=self.words)
-        new = coded.dictionary.filter(pc.is_null(known))
-        if len(new):
-            if len(self.words) + len(new) > REMEMBERED_WORDS:
-                self._forget()
-                new = coded.dictionary
-            ids, sizes = self._encode_words(new)
-            self.words = pa.concat_arrays([self.words, new])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, ids])
-            known = pc.index_in(coded.dictionary, value_set=self.words)
-        word = known.to_numpy()[coded.indices.to_numpy()]
-        sizes = (self.starts[1:] - self.starts[:-1])[word]
-        places = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[word] - places[:-1], sizes) + np.arange(places[-1])]
+        ids, places = self.look_up(coded)
         closes = pc.match_substring_regex(coded.dictionary, r"[.!?]$").to_numpy(zero_copy_only=False)
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         return ids, places[offsets], places[1:][closes[coded.indices.to_numpy()]]
