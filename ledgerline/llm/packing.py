@@ -38,7 +38,7 @@ STEP = 128
 # sequence goes on with the next documents.
 STREAM_TOKENS = 1 << 20
 # Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")

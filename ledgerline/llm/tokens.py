@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-# Parts into which the tokenizer cuts a word before it merges characters.
-WORD_PARTS = (r"'[sS]|'[tT]|'[rR][eE]|'[vV][eE]|'[mM]|'[lL][lL]|'[dD]"
-              r"|\p{L}+|\p{N}|[^\s\x{85}\p{Z}\p{L}\p{N}]+")
-WORDS_PER_CALL = 500
-REMEMBERED_WORDS = 1_000_000
+# Parts into which the tokenizer cuts a text before it merges characters, or the
+# space that sets off a word.
+WORD_PARTS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+| ")
+REMEMBERED_WORDS = 500_000
+
+
+# The letters by which byte-level tokenizers name bytes: printable ones name
+# themselves, the others get letters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _byte_letters(part: str) -> str:
+    if part.isascii() and part.isprintable():
+        return part
+    return "".join(_LETTERS[b] for b in part.encode())
 
 
 class RememberedWords:
     """Ids of distinct words, each encoded once by ``encode_words``.
 
-    Up to :data:`REMEMBERED_WORDS` words are remembered between batches; that
-    saves time and changes no result.
+    The first :data:`REMEMBERED_WORDS` words or so are remembered between
+    batches; that saves time and changes no result.
     """
 
     def __init__(self, kind: pa.DataType):
-        self.kind = kind
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = pa.array([], self.kind)
+        self.words = pa.array([], kind)
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -37,57 +49,58 @@ class RememberedWords:
     def look_up(self, coded: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's start (with the end last)."""
         known = pc.index_in(coded.dictionary, value_set=self.words)
-        new = coded.dictionary.filter(pc.is_null(known))
+        row, starts, ids = known.fill_null(0).to_numpy().astype(np.int64), self.starts, self.ids
+        missing = pc.is_null(known)
+        new = coded.dictionary.filter(missing)
         if len(new):
-            if len(self.words) + len(new) > REMEMBERED_WORDS:
-                self._forget()
-                new = coded.dictionary
-            ids, sizes = self.encode_words(new)
-            self.words = pa.concat_arrays([self.words, new])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, ids])
-            known = pc.index_in(coded.dictionary, value_set=self.words)
-        word = known.to_numpy()[coded.indices.to_numpy()]
-        sizes = (self.starts[1:] - self.starts[:-1])[word]
+            new_ids, sizes = self.encode_words(new)
+            row[missing.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+            starts = np.concatenate([starts, starts[-1] + np.cumsum(sizes)])
+            ids = np.concatenate([ids, new_ids])
+            if len(self.words) < REMEMBERED_WORDS:
+                self.words = pa.concat_arrays([self.words, new])
+                self.starts, self.ids = starts, ids
+        word = row[coded.indices.to_numpy()]
+        sizes = (starts[1:] - starts[:-1])[word]
         places = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.repeat(self.starts[word] - places[:-1], sizes) + np.arange(places[-1])], places
+        return ids[np.repeat(starts[word] - places[:-1], sizes) + np.arange(places[-1])], places
 
 
 class WordEncoder(RememberedWords):
     """Encodes batches of texts with a tokenizer, each distinct word once.
 
-    It suits a tokenizer that drops white space and marks the end of a word
-    part with ``</w>``: there, a text's ids are its words' ids in a row.
+    It suits a byte-level tokenizer that lowers case, drops white space and cuts
+    texts into :data:`WORD_PARTS`: there, a text's ids are its words' ids in a
+    row, and a word's those of its parts.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__(pa.string())
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.model = self.tokenizer.model
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        plain = pc.replace_substring(pc.utf8_normalize(words, form="NFC"), "İ", "i̇")
-        parts = pc.count_substring_regex(plain, WORD_PARTS).to_numpy(zero_copy_only=False)
-        words = words.to_pylist()
-        groups = [slice(i, i + WORDS_PER_CALL) for i in range(0, len(words), WORDS_PER_CALL)]
-        together = self.tokenizer.encode_batch_fast(
-            [" ".join(words[g]) for g in groups], add_special_tokens=False)
-        ids, sizes = [], []
-        for group, found in zip(groups, together):
-            part = np.array(found.ids, np.uint32)
-            ends = np.flatnonzero(self.ends_part[part]) + 1
-            last = np.cumsum(parts[group])
-            if len(ends) == last[-1] and not any("<|" in word for word in words[group]):
-                sizes.append(np.diff(np.concatenate([[0], ends])[last], prepend=0))
-            else:  # a word holds a special token or unusual characters
-                own = [e.ids for e in self.tokenizer.encode_batch_fast(
-                    words[group], add_special_tokens=False)]
-                part = np.array([i for e in own for i in e], np.uint32)
-                sizes.append(np.array([len(e) for e in own]))
-            ids.append(part)
-        return np.concatenate(ids), np.concatenate(sizes)
+        """Encode each distinct part of the words once; words with special tokens as a whole."""
+        special = pc.match_substring(words, "<|").to_numpy(zero_copy_only=False)
+        text = unicodedata.normalize("NFC", " ".join(words.to_pylist())).replace("Σ", "σ").lower()
+        parts = pa.array(WORD_PARTS.findall(text), pa.string()).dictionary_encode()
+        found = [[] if part == " " else [token.id for token in self.model.tokenize(_byte_letters(part))]
+                 for part in parts.dictionary.to_pylist()]
+        counts = np.array([len(ids) for ids in found], np.int64)
+        starts = np.cumsum(counts) - counts
+        part = parts.indices.to_numpy()
+        ids = np.array([i for ids in found for i in ids], np.uint32)
+        word = np.cumsum(np.isin(part, pc.index(parts.dictionary, " ").as_py()))
+        sizes = np.bincount(word, weights=counts[part], minlength=len(words)).astype(np.int64)
+        counts, places = counts[part], np.cumsum(counts[part])
+        ids = ids[np.repeat(starts[part] - places + counts, counts) + np.arange(counts.sum())]
+        if special.any():
+            pieces = np.split(ids, np.cumsum(sizes)[:-1])
+            for i in np.flatnonzero(special):
+                pieces[i] = np.array(self.tokenizer.encode(
+                    words[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids, sizes = np.concatenate(pieces), np.array([len(piece) for piece in pieces])
+        return ids, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, where each text's start (with the end last), and where sentences end.
