@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     is a star; that takes few rounds even for long chains.  No step needs the
     neighbours of a node together, and each round is saved to the shared folder.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = saved(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
