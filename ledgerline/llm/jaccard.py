@@ -27,7 +27,7 @@ from ledgerline.llm.common import SCRATCH, keep_rows, read_documents, row_key, s
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import mix, shingle_sets
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 # Larger blocks are compared part against part, each of about this size.
 PART_SETS = 2000
 PART_SHINGLES = 2_000_000

@@ -24,7 +24,7 @@ from ledgerline.llm.hashing import SpanHashes, text_bytes
 from ledgerline.llm.tokens import RememberedWords
 
 MODEL_FILE = "piece_bpe_32k.model"
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 SPACE_MARK = "▁"
 BYTE_SCORE = -1000.0  # a single byte is only taken where no piece fits
 

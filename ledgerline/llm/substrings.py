@@ -23,7 +23,7 @@ from ledgerline.llm.suffixes import SuffixOrder
 
 LENGTH = 100
 KGRAM = 32
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 # Keys with more runs are compared part against part.
 PART_RUNS = 4000
 SORTED_BYTES = 1 << 20
