@@ -123,8 +123,13 @@ def mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the partition before or after, so the first and the last one here stay too.
     """
     held = None  # the last row that is no repeat, until the next such row is known
-    key, content, joined = None, None, True
+    key, content, joined, last = None, None, True, None
     for batch in batches:
+        # A repeated row of the input brings the same runs again; they count once.
+        rows = np.column_stack([batch[c].to_numpy() for c in ("key", "content", "id", "place")])
+        before = np.concatenate([rows[:1] - 1 if last is None else last, rows[:-1]]) if len(rows) else rows
+        batch = batch.filter(pa.array((rows != before).any(axis=1)))
+        last = rows[-1:] if len(rows) else last
         if not len(batch):
             continue
         keys, contents = batch["key"].to_numpy(), batch["content"].to_numpy()
