@@ -336,7 +336,7 @@ def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the sales table (append, at most 10,000 rows per file)."""
     target = fresh_path(spark, "load_table")
-    return loads.load_table(spark, loads.LoadConfig(table_path(data_dir, "purchases"), target))
+    return loads.load_table(_purchases(spark, data_dir), target)
 
 
 def restartable_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:

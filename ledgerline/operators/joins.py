@@ -1,8 +1,8 @@
-"""Membership joins (semi and anti) with a size-checked broadcast.
+"""Membership joins (semi and anti).
 
-The lookup side is broadcast only after a bounded count proves it has at most
-``max_broadcast_rows`` rows; beyond that the join stays a shuffle join, where
-adaptive execution can still split a skewed key or switch strategy at run time.
+Spark chooses the strategy: it broadcasts the keys when their size in bytes is
+under its threshold, and otherwise shuffles both sides, where adaptive execution
+can split a skewed key.
 """
 
 from __future__ import annotations
@@ -10,30 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+def _keys(right: DataFrame, key: str) -> DataFrame:
+    return right.select(key).filter(F.col(key).isNotNull())
 
-def fits_in_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _lookup(right: DataFrame, key: str, max_rows: int) -> DataFrame:
-    keys = right.select(key).filter(F.col(key).isNotNull())
-    return F.broadcast(keys) if fits_in_broadcast(keys, max_rows) else keys
-
-
-def semi_join(left: DataFrame, right: DataFrame, key: str,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def semi_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left rows whose ``key`` equals some non-null right key; never multiplies rows."""
-    return left.join(_lookup(right, key, max_broadcast_rows), key, "left_semi")
+    return left.join(_keys(right, key), key, "left_semi")
 
 
-def anti_join(left: DataFrame, right: DataFrame, key: str,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left rows whose ``key`` equals no right key; NULL left keys are kept."""
-    return left.join(_lookup(right, key, max_broadcast_rows), key, "left_anti")
+    return left.join(_keys(right, key), key, "left_anti")

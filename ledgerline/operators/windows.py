@@ -221,7 +221,7 @@ def global_rank(df: DataFrame, rank_keys: Sequence[Column], rank_key_names: Sequ
         + [T.StructField(c, T.LongType()) for c in _OFFSET_COLS])
     summary = ordered.select(*rank_key_names, _PID).mapInArrow(
         _summarize_partitions(rank_key_names), summary_schema)
-    offsets = summary.coalesce(1).mapInArrow(_partition_offsets, offsets_schema)
+    offsets = summary.repartition(1).mapInArrow(_partition_offsets, offsets_schema)
 
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(name, T.LongType(), False) for name in names])
@@ -325,14 +325,16 @@ def _assign_running(keys: Sequence[str], value: str, keep: Sequence[str], name:
             starts = _run_starts(batch, keys, carry)
             values, present = _value_arrays(batch, value)
             group = groups + np.cumsum(starts) - 1
-            start_at = np.maximum.accumulate(np.where(starts, np.arange(n), -1))
-            sums = np.concatenate([[0.0], np.cumsum(values)])
-            counts = np.concatenate([[0], np.cumsum(present)])
-            began = start_at >= 0
-            safe = np.where(began, start_at, 0)
-            upto = np.arange(1, n + 1)
-            run_sum = np.where(began, sums[upto] - sums[safe], acc_sum + sums[upto])
-            run_count = np.where(began, counts[upto] - counts[safe], acc_count + counts[upto])
+            # Each group is summed apart, so a NaN or a huge amount stays in its own.
+            run_sum, run_count = np.empty(n), np.empty(n, np.int64)
+            bounds = np.unique(np.concatenate([[0], np.flatnonzero(starts), [n]])).tolist()
+            for a, b in zip(bounds, bounds[1:]):
+                np.cumsum(values[a:b], out=run_sum[a:b])
+                np.cumsum(present[a:b], out=run_count[a:b])
+            if not starts[0]:
+                run_sum[:bounds[1]] += acc_sum
+                run_count[:bounds[1]] += acc_count
+            began = np.cumsum(starts) > 0
             first_group = began & (group == 0)
             carry_sum = batch.column("__carry_sum").to_numpy(zero_copy_only=False)
             carry_count = batch.column("__carry_count").to_numpy(zero_copy_only=False)
@@ -373,7 +375,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
         T.StructField("__carry_count", T.LongType())])
     summary = ordered.select(*keys, value, _PID).mapInArrow(
         _summarize_groups(keys, value), summary_schema)
-    carries = summary.coalesce(1).mapInArrow(_group_carries, carries_schema)
+    carries = summary.repartition(1).mapInArrow(_group_carries, carries_schema)
     out_schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.DoubleType())])
     # One carries row per range partition: the broadcast is bounded by n.
     with_carries = ordered.join(F.broadcast(carries), _PID).select(*df.columns, *_CARRY_COLS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import normalize_channel
 from ledgerline.operators.quality import validate_contracts
-from ledgerline.operators.sales import TOP_DAYS_WITH_CHANGE_SQL
 from ledgerline.sources.tables import SCHEMAS
 
 # Surrounding whitespace removed from status text: space, tab, newline, vertical
@@ -249,9 +248,6 @@ SELECT CASE WHEN amount > 3000 THEN 'premium' WHEN amount > 1000 THEN 'standard'
 FROM ({INGEST_TRANSACTIONS_SILVER_SQL})
 WHERE status = 'completed' GROUP BY 1"""
 
-CLEAN_TOP_DAYS_WITH_CHANGE_SQL = TOP_DAYS_WITH_CHANGE_SQL.replace(
-    "FROM purchases", f"FROM ({SILVER_SALES_SQL})")
-
 CHANNEL_DAILY_REVENUE_CHANGE_SQL = f"""
 WITH daily AS (
   SELECT channel_norm, transaction_date, SUM(amount) AS revenue, COUNT(*) AS rows

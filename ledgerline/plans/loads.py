@@ -1,13 +1,11 @@
 """Table loads: a plain copy, a restartable incremental copy, and a keyed upsert.
 
 Targets are Parquet folders.  Nothing here replaces existing data unless the
-caller asks for it with ``LoadConfig(mode="overwrite")``.
+caller asks for it with ``mode="overwrite"``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,28 +13,16 @@ from pyspark.sql import types as T
 from ledgerline.sources.tables import stream_path
 
 
-@dataclass(frozen=True)
-class LoadConfig:
-    """Where to copy from and to, how many rows per written file, and the save mode."""
-
-    source_table: str
-    target_table: str
-    batch_size: int = 10_000
-    mode: str = "append"
-
-
-def load_table(spark: SparkSession, config: LoadConfig) -> DataFrame:
-    """Copy ``config.source_table`` (a Parquet path) into ``config.target_table``.
+def load_table(source: DataFrame, target: str, rows_per_file: int = 10_000,
+               mode: str = "append") -> DataFrame:
+    """Write ``source`` to the Parquet folder ``target`` and return the whole target.
 
     ``append`` adds to what the target holds, so a second run doubles every
     row; ``overwrite`` replaces it.  No written file holds more than
-    ``batch_size`` rows.  Returns the target as it is after the write.
+    ``rows_per_file`` rows.
     """
-    (spark.read.parquet(config.source_table)
-     .write.mode(config.mode)
-     .option("maxRecordsPerFile", config.batch_size)
-     .parquet(config.target_table))
-    return spark.read.parquet(config.target_table)
+    source.write.option("maxRecordsPerFile", rows_per_file).parquet(target, mode=mode)
+    return source.sparkSession.read.parquet(target)
 
 
 def restartable_copy(spark: SparkSession, source_path: str, schema: T.StructType,

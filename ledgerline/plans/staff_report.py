@@ -14,6 +14,7 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.staff import band_staff, domain_summary
 from ledgerline.sources.tables import read_table
@@ -38,13 +39,21 @@ def run_staff_report(spark: SparkSession, data_dir: str, output_dir: str,
     summary groups by the raw domain, as written, not the upper-cased one.
     """
     spark.sparkContext.setJobGroup(job_name(environment), "staff report", interruptOnCancel=True)
+    try:
+        return _write_report(spark, data_dir, output_dir, environment)
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description", "spark.job.interruptOnCancel"):
+            spark.sparkContext.setLocalProperty(name, None)
+
+
+def _write_report(spark: SparkSession, data_dir: str, output_dir: str, environment: str) -> DataFrame:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     root = f"{output_dir.rstrip('/')}/{environment}/run={stamp}"
     banded = band_staff(read_table(spark, data_dir, "engineers"))
     banded.write.parquet(f"{root}/staff_banded")
     summary = domain_summary(spark.read.parquet(f"{root}/staff_banded"))
     summary.write.parquet(f"{root}/domain_summary")
-    return spark.read.parquet(f"{root}/domain_summary")
+    return spark.read.parquet(f"{root}/domain_summary").orderBy(F.col("total_pipelines").desc())
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -11,7 +11,6 @@ CASES = [
     ("ingest_sales_silver", ingest.INGEST_SALES_SILVER_SQL),
     ("ingest_transactions_silver", ingest.INGEST_TRANSACTIONS_SILVER_SQL),
     ("quarantine_bad_transactions", ingest.QUARANTINE_BAD_TRANSACTIONS_SQL),
-    ("clean_top_days_with_change", ingest.CLEAN_TOP_DAYS_WITH_CHANGE_SQL),
     ("clean_tier_summary", ingest.CLEAN_TIER_SUMMARY_SQL),
     ("validate_contracts", quality.VALIDATE_CONTRACTS_SQL),
     ("load_table", loads.LOAD_TABLE_SQL),

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.plans.loads import LoadConfig, load_table, merge_into, restartable_copy
+from ledgerline.plans.loads import load_table, merge_into, restartable_copy
 from ledgerline.sources.tables import PURCHASES_SCHEMA
 from ledgerline.streaming.feeds import stream_sales_ingest, stream_tier_summary
 from ledgerline.streaming.runner import EPOCH
@@ -42,13 +42,12 @@ def as_set(df):
 
 def test_load_table_append_doubles_and_limits_file_size(spark, folder):
     write_part(spark, folder, "part=1", [sale(i, 1) for i in range(25)])
-    cfg = LoadConfig(os.path.join(folder, "source"), os.path.join(folder, "target"), batch_size=10)
-    assert load_table(spark, cfg).count() == 25
-    assert load_table(spark, cfg).count() == 50
-    counts = spark.read.parquet(cfg.target_table).groupBy(F.input_file_name()).count().collect()
+    source, target = spark.read.parquet(os.path.join(folder, "source")), os.path.join(folder, "target")
+    assert load_table(source, target, rows_per_file=10).count() == 25
+    assert load_table(source, target, rows_per_file=10).count() == 50
+    counts = spark.read.parquet(target).groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in counts) <= 10
-    over = LoadConfig(cfg.source_table, cfg.target_table, mode="overwrite")
-    assert load_table(spark, over).count() == 25
+    assert load_table(source, target, mode="overwrite").count() == 25
 
 
 def test_restartable_copy_resumes_without_repeats(spark, folder):
