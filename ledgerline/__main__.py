@@ -3,10 +3,12 @@
     python -m ledgerline top_days_with_change /data/raw --show 20
     python -m ledgerline ingest_transactions_silver /data/raw --output /data/out/silver
     python -m ledgerline customer_ranking /data/raw --explain
+    python -m ledgerline stream_sales_ingest /data/raw --work-dir /data/work
     python -m ledgerline --list
 
 Without ``--output`` the first ``--show`` rows are printed; with it the whole
 result is written as Parquet to that folder, which must not exist yet.
+Loads and streams resume from ``--work-dir`` when it is given again.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result to this Parquet folder")
+    parser.add_argument("--work-dir", help="folder where loads and streams keep their progress")
     parser.add_argument("--explain", action="store_true",
                         help="print the formatted physical plan instead of running the job")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
@@ -41,9 +44,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
+    job, options = getattr(jobs, args.job), {}
+    if args.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no progress, so it takes no --work-dir")
+        options["work_dir"] = args.work_dir
     from ledgerline.session import build_session
     spark = build_session(f"ledgerline {args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.explain:
         result.explain(mode="formatted")
     elif args.output:

@@ -3,21 +3,27 @@ its result as a lazy DataFrame.
 
 A job is the operator of the same name applied to freshly read tables with the
 default parameters.  Jobs that also write tables (loads, ingests, streams) put
-them in a new folder under the session's ``spark.checkpoint.dir``.
+them in a new folder under the session's ``spark.checkpoint.dir``.  Jobs that can
+resume take a ``work_dir``: runs with the same one continue where the last stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approx, catalog, quality, sales, staff, transactions
-from ledgerline.plans import ingest, loads, staff_report
+from ledgerline.operators import approx, catalog, freshness, quality, sales, staff, transactions
+from ledgerline.plans import daily_report, history, ingest, loads, staff_report
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_stream, read_table, table_path
 from ledgerline.streaming import feeds
 
 
+def _work_path(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    """The job's folder in ``work_dir``, where a later run resumes; a new one if none is given."""
+    return f"{work_dir.rstrip('/')}/{name}" if work_dir else fresh_path(spark, name)
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
 
@@ -339,9 +345,10 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_table(_purchases(spark, data_dir), target)
 
 
-def restartable_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def restartable_sales_load(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
     """An incremental copy that resumes after a stop without losing or repeating rows."""
-    base = fresh_path(spark, "restartable_sales_load")
+    base = _work_path(spark, "restartable_sales_load", work_dir)
     return loads.restartable_copy(spark, table_path(data_dir, "purchases"),
                                   tables.SCHEMAS["purchases"], f"{base}/target",
                                   f"{base}/checkpoint")
@@ -350,8 +357,27 @@ def restartable_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales merged by id, latest recorded version winning."""
     base = fresh_path(spark, "upsert_latest_sales")
-    path = loads.merge_into(spark, base, _purchases(spark, data_dir), "sale_id", "recorded_at", 0)
-    return spark.read.parquet(path)
+    return loads.merge_into(spark, base, _purchases(spark, data_dir), "sale_id", "recorded_at", 0)
+
+
+def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sale with the period in which it held, written as a history table."""
+    return history.apply_delivery(spark, fresh_path(spark, "sales_version_history"),
+                                  _purchases(spark, data_dir), 0)
+
+
+def replay_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined transactions whose date was only written in another format, now loaded."""
+    return ingest.run_replay(spark, table_path(data_dir, "txns"),
+                             fresh_path(spark, "replay_quarantined_transactions"))
+
+
+def gold_daily_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Completed sales and transactions, their revenue and their customers per day, from the
+    raw feeds through both silver tables."""
+    return daily_report.run_daily_report(
+        spark, table_path(data_dir, "purchases"), table_path(data_dir, "txns"),
+        _work_path(spark, "gold_daily_report", work_dir))
 
 
 def staff_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,60 +387,76 @@ def staff_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streams (sink and checkpoint under spark.checkpoint.dir) ------------------------
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_path(spark, name)
+def _stream_folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    base = _work_path(spark, name, work_dir)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
     """The first delivery of each sale / transaction."""
     return feeds.stream_sales_ingest(read_stream(spark, data_dir, "purchases"),
-                                     *_stream_folders(spark, "stream_sales_ingest"))
+                                     *_stream_folders(spark, "stream_sales_ingest", work_dir))
 
 
-def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_transactions(spark: SparkSession, data_dir: str,
+                               work_dir: str | None = None) -> DataFrame:
     """The first delivery of each sale / transaction."""
     return feeds.stream_dedupe_transactions(read_stream(spark, data_dir, "txns"),
-                                            *_stream_folders(spark, "stream_dedupe_transactions"))
+                                            *_stream_folders(spark, "stream_dedupe_transactions", work_dir))
 
 
-def stream_transaction_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transaction_enrich(spark: SparkSession, data_dir: str,
+                              work_dir: str | None = None) -> DataFrame:
     """The enriched completed transactions."""
     return feeds.stream_transaction_enrich(read_stream(spark, data_dir, "txns"),
-                                           *_stream_folders(spark, "stream_transaction_enrich"))
+                                           *_stream_folders(spark, "stream_transaction_enrich", work_dir))
 
 
-def stream_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tier_summary(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
     """The per-tier summary, with exact distinct channels."""
     return feeds.stream_tier_summary(read_stream(spark, data_dir, "txns"),
-                                     *_stream_folders(spark, "stream_tier_summary"))
+                                     *_stream_folders(spark, "stream_tier_summary", work_dir))
 
 
-def stream_daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_customer_totals(spark: SparkSession, data_dir: str,
+                                 work_dir: str | None = None) -> DataFrame:
     """Per customer and day: on-time spend and sales, and rows recorded more than two days late."""
     return feeds.stream_daily_customer_totals(
         read_stream(spark, data_dir, "purchases"),
-        *_stream_folders(spark, "stream_daily_customer_totals"))
+        *_stream_folders(spark, "stream_daily_customer_totals", work_dir))
 
 
-def stream_vip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vip_activity(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
     """Sales per VIP."""
     return feeds.stream_vip_activity(read_stream(spark, data_dir, "purchases"),
                                      _vips(spark, data_dir),
-                                     *_stream_folders(spark, "stream_vip_activity"))
+                                     *_stream_folders(spark, "stream_vip_activity", work_dir))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_customer_totals(spark: SparkSession, data_dir: str,
+                            work_dir: str | None = None) -> DataFrame:
+    """Live completed totals per customer, kept in a table that is compacted."""
+    return feeds.compact_customer_totals(
+        read_stream(spark, data_dir, "purchases"),
+        *_stream_folders(spark, "compact_customer_totals", work_dir))
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
     """The quality rules on transactions."""
     return feeds.stream_quality_monitor(read_stream(spark, data_dir, "txns"),
                                         read_table(spark, data_dir, "quality_rules"),
-                                        *_stream_folders(spark, "stream_quality_monitor"))
+                                        *_stream_folders(spark, "stream_quality_monitor", work_dir))
 
 
-def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_arrival_monitor(spark: SparkSession, data_dir: str,
+                                work_dir: str | None = None) -> DataFrame:
     """Per load day: rows, dated rows, late rows and the longest delay."""
     return feeds.stream_late_arrival_monitor(read_stream(spark, data_dir, "txns"),
-                                             *_stream_folders(spark, "stream_late_arrival_monitor"))
+                                             *_stream_folders(spark, "stream_late_arrival_monitor", work_dir))
 
 
 # ---- estimates ------------------------------------------------------------------------
@@ -472,3 +514,26 @@ def owner_contract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_target_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per layer of load targets: targets, loads writing them, and products listing them."""
     return catalog.load_target_layers(_products(spark, data_dir), _loads(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase: customers who buy again in each later month."""
+    return sales.customer_cohort_retention(_purchases(spark, data_dir))
+
+
+def channel_alias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed rows and revenue per canonical channel, by the alias list."""
+    return transactions.channel_alias_summary(_txns(spark, data_dir),
+                                              read_table(spark, data_dir, "channel_aliases"))
+
+
+def product_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each data product keeps its freshness promise, by the last finished loads."""
+    return freshness.product_freshness_check(_products(spark, data_dir), _loads(spark, data_dir),
+                                             read_table(spark, data_dir, "load_runs"))
+
+
+def product_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a data product broke its freshness promise."""
+    return freshness.product_sla_breaches(_products(spark, data_dir), _loads(spark, data_dir),
+                                          read_table(spark, data_dir, "load_runs"))

@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.expressions import normalize_channel
 from ledgerline.operators.quality import validate_contracts
+from ledgerline.session import fresh_path
+from ledgerline.sources import versions
 from ledgerline.sources.tables import SCHEMAS
 
 # Surrounding whitespace removed from status text: space, tab, newline, vertical
@@ -33,10 +36,7 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     Exact copies collapse; among rows with the same key and load time the
     struct comparison picks one deterministically.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
-    latest = df.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("__row"))
-    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in df.columns if c != key]) \
-        .select(*df.columns)
+    return versions.newest(df, [key], [order_col])
 
 
 @dataclass(frozen=True)
@@ -104,13 +104,18 @@ def flag_transactions(txns: DataFrame) -> DataFrame:
         "reasons", transaction_reasons())
 
 
-def _transactions_result(flagged: DataFrame) -> IngestResult:
-    silver = _good(flagged).withColumns({
-        "transaction_date": parse_iso_date(F.col("transaction_date")),
+def _typed(rows: DataFrame, date: Column) -> DataFrame:
+    """Raw transaction rows in the form of the silver table, dated ``date``."""
+    return rows.withColumns({
+        "transaction_date": date,
         "status": F.lower(strip_space(F.col("status"))),
         "channel_norm": normalize_channel("channel"),
-    })
-    return IngestResult(silver.select(*SILVER_TRANSACTION_COLUMNS), _bad(flagged))
+    }).select(*SILVER_TRANSACTION_COLUMNS)
+
+
+def _transactions_result(flagged: DataFrame) -> IngestResult:
+    return IngestResult(_typed(_good(flagged), parse_iso_date(F.col("transaction_date"))),
+                        _bad(flagged))
 
 
 def ingest_transactions(txns: DataFrame) -> IngestResult:
@@ -126,8 +131,13 @@ def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
 # ---- jobs that write -------------------------------------------------------------
 # Each writes to new folders and fails if one already exists, so a run never
 # replaces data it did not write.  The flagged current rows feed two writes, so
-# they are kept for the length of the job (recomputed if an executor is lost)
-# and released when the writes are done.
+# they are written once to the shared folder, where a lost executor cannot take them.
+
+def _written(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = fresh_path(spark, "flagged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
 def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
                      quarantine_path: str, report_path: str) -> DataFrame:
@@ -138,13 +148,9 @@ def run_sales_ingest(spark: SparkSession, source_path: str, silver_path: str,
     number of silver rows.  Returns the written silver table.
     """
     raw = spark.read.schema(SCHEMAS["purchases"]).parquet(source_path)
-    flagged = flag_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _sales_result(flagged, raw.columns)
-        result.silver.write.parquet(silver_path)
-        result.quarantine.write.parquet(quarantine_path)
-    finally:
-        flagged.unpersist()
+    result = _sales_result(_written(spark, flag_sales(raw)), raw.columns)
+    result.silver.write.parquet(silver_path)
+    result.quarantine.write.parquet(quarantine_path)
     silver = spark.read.parquet(silver_path)
     quarantine = spark.read.parquet(quarantine_path)
     tagged = (silver.select(F.lit(None).cast("string").alias("reason"),
@@ -166,15 +172,58 @@ def run_transactions_ingest(spark: SparkSession, source_path: str, silver_path:
     heavy day across several files instead of one task.
     """
     raw = spark.read.schema(SCHEMAS["txns"]).parquet(source_path)
-    flagged = flag_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _transactions_result(flagged)
-        (result.silver.hint("rebalance", "transaction_date")
-         .write.partitionBy("transaction_date").parquet(silver_path))
-        result.quarantine.write.parquet(quarantine_path)
-    finally:
-        flagged.unpersist()
-    return spark.read.parquet(silver_path).select(*SILVER_TRANSACTION_COLUMNS)
+    result = _transactions_result(_written(spark, flag_transactions(raw)))
+    _write_by_date(result.silver, silver_path)
+    result.quarantine.write.parquet(quarantine_path)
+    return spark.read.schema(result.silver.schema).parquet(silver_path).select(
+        *SILVER_TRANSACTION_COLUMNS)
+
+
+def _write_by_date(silver: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    (silver.hint("rebalance", "transaction_date")
+     .write.mode(mode).partitionBy("transaction_date").parquet(path))
+
+
+def repaired_date(text: Column) -> Column:
+    """A real calendar date written ``yyyy/MM/dd`` or ``dd-MM-yyyy``, else NULL."""
+    trimmed = strip_space(text)
+    return (F.when(trimmed.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),
+                   F.try_to_date(trimmed, "yyyy/MM/dd"))
+            .when(trimmed.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
+                  F.try_to_date(trimmed, "dd-MM-yyyy")))
+
+
+def replay_quarantined(spark: SparkSession, silver_path: str, quarantine_table: str,
+                       quarantine_schema: T.StructType) -> None:
+    """Load quarantined transactions whose date can be repaired; keep the others waiting.
+
+    Repaired rows are appended to silver unless their id is there already, then
+    the remaining rows are published as the quarantine.  A stop between or within
+    the two steps is mended by running again.
+    """
+    waiting = versions.read_versions(spark, quarantine_table, quarantine_schema).withColumn(
+        "repaired", F.when((F.size("reasons") == 1) & (F.col("reasons")[0] == "date invalid"),
+                           repaired_date(F.col("transaction_date"))))
+    upto = waiting.agg(F.max(versions.BATCH)).first()[0]
+    if upto is None:
+        return
+    repaired = _typed(waiting.filter(F.col("repaired").isNotNull()), F.col("repaired"))
+    silver = spark.read.schema(repaired.schema).parquet(silver_path)
+    _write_by_date(repaired.join(silver, "transaction_id", "left_anti")
+                   .select(*SILVER_TRANSACTION_COLUMNS), silver_path, mode="append")
+    versions.publish(waiting.filter(F.col("repaired").isNull()).drop("repaired"),
+                     quarantine_table, upto)
+
+
+def run_replay(spark: SparkSession, source_path: str, base: str) -> DataFrame:
+    """Ingest the raw feed, replay its quarantine, and return the transactions that this saved."""
+    silver_path, quarantine = f"{base}/silver", f"{base}/quarantine"
+    first = f"{quarantine}/{versions.BATCH}=0"
+    silver = run_transactions_ingest(spark, source_path, silver_path, first)
+    rejected = spark.read.parquet(first)
+    replay_quarantined(spark, silver_path, quarantine, rejected.schema)
+    return (spark.read.schema(silver.schema).parquet(silver_path)
+            .join(rejected, "transaction_id", "left_semi").select(*SILVER_TRANSACTION_COLUMNS))
 
 
 def run_contract_validation(spark: SparkSession, source_path: str, valid_path: str,
@@ -259,3 +308,13 @@ SELECT channel_norm, transaction_date, revenue, rows, prev_date, prev_revenue,
   CAST(ROUND(CAST(CAST((revenue - prev_revenue) / NULLIF(prev_revenue, 0) * 100 AS VARCHAR)
                   AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pct_change
 FROM paired"""
+
+# Of the formats that can be repaired, strptime also takes unpadded parts; the
+# patterns leave only padded ones.
+REPLAY_QUARANTINED_SQL = f"""
+SELECT transaction_id, customer_id, amount,
+  lower(regexp_replace(status, {_STRIP}, '', 'g')),
+  COALESCE(try_strptime(CASE WHEN date_text SIMILAR TO '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}' THEN date_text END, '%Y/%m/%d'),
+           try_strptime(CASE WHEN date_text SIMILAR TO '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}' THEN date_text END, '%d-%m-%Y'))::DATE AS fixed,
+  channel, upper(regexp_replace(trim(channel), '[^a-zA-Z]', '', 'g')), source_system, ingested_at
+FROM ({_CURRENT_TXNS}) WHERE NOT isnan(amount) AND fixed IS NOT NULL"""

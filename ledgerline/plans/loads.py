@@ -7,10 +7,10 @@ caller asks for it with ``mode="overwrite"``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.tables import stream_path
+from ledgerline.sources import versions
+from ledgerline.sources.tables import limit_batches, stream_path
 
 
 def load_table(source: DataFrame, target: str, rows_per_file: int = 10_000,
@@ -36,9 +36,8 @@ def restartable_copy(spark: SparkSession, source_path: str, schema: T.StructType
     where the last committed batch ended: every source row lands exactly once.
     Each call processes everything available, then returns the target.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(schema).option("recursiveFileLookup", "true"),
+                           max_files_per_trigger)
     query = (reader.parquet(stream_path(source_path))
              .writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_path)
@@ -48,36 +47,17 @@ def restartable_copy(spark: SparkSession, source_path: str, schema: T.StructType
     return spark.read.schema(schema).parquet(target_path)
 
 
-def upsert_latest(target: DataFrame, updates: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Merge ``updates`` into ``target``: per key, the row with the latest ``order_col`` wins.
-
-    Applying the same batch twice changes nothing, and batches may come in any
-    order: the result is the latest version of each key over everything seen.
-    Rows with equal key and time are copies, so the tie pick does not matter.
-    """
-    columns = target.columns
-    others = [c for c in columns if c not in (key, order_col)]
-    merged = target.unionByName(updates.select(*columns))
-    latest = merged.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("__row"))
-    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in columns if c != key]) \
-        .select(*columns)
-
-
 def merge_into(spark: SparkSession, target_path: str, updates: DataFrame, key: str,
-               order_col: str, version: int) -> str:
-    """Write the merge of ``updates`` into the table at ``target_path/v=<version>``.
+               order_col: str, batch_id: int) -> DataFrame:
+    """Merge ``updates`` into the table at ``target_path`` and return its current rows.
 
-    Each merge writes a new version folder next to the previous one (failing
-    if it exists), so a failed merge leaves the last good version intact; the
-    caller keeps the version number.  Returns the new version's path.
+    A merge only appends the batch's newest row per key; what the table holds
+    stays as it is, and reading picks the latest ``order_col`` per key.  Merging a
+    batch again replaces its own rows.  Run :func:`ledgerline.sources.versions.compact`
+    with the same key and order from time to time to keep reads short.
     """
-    new_path = f"{target_path}/v={version}"
-    if version == 0:
-        current = spark.createDataFrame([], updates.schema)
-    else:
-        current = spark.read.parquet(f"{target_path}/v={version - 1}")
-    upsert_latest(current, updates, key, order_col).write.parquet(new_path)
-    return new_path
+    versions.write_batch(versions.newest(updates, [key], [order_col]), target_path, batch_id)
+    return versions.read_current(spark, target_path, updates.schema, [key], [order_col])
 
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------

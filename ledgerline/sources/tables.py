@@ -7,11 +7,12 @@ at read time and the scan only decodes the columns a query uses.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 TXNS_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()),
@@ -74,6 +75,20 @@ QUALITY_RULES_SCHEMA = T.StructType([
     T.StructField("threshold", T.DoubleType()),
 ])
 
+LOAD_RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("load_name", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_written", T.LongType()),
+])
+
+CHANNEL_ALIASES_SCHEMA = T.StructType([
+    T.StructField("spelling", T.StringType()),
+    T.StructField("channel", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "txns": TXNS_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
@@ -83,9 +98,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "load_jobs": LOAD_JOBS_SCHEMA,
     "data_contracts": DATA_CONTRACTS_SCHEMA,
     "quality_rules": QUALITY_RULES_SCHEMA,
+    "load_runs": LOAD_RUNS_SCHEMA,
+    "channel_aliases": CHANNEL_ALIASES_SCHEMA,
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables that teams deliver; the run log and the alias list are kept by operations.
+RAW_TABLES: tuple[str, ...] = tuple(
+    name for name in SCHEMAS if name not in ("load_runs", "channel_aliases"))
+
+# Most input that one micro-batch takes, so that a stop loses no more than that.
+MAX_BATCH_BYTES = 64 * 1024 ** 3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -102,12 +124,17 @@ def stream_path(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
+def limit_batches(reader: DataStreamReader, max_files: int | None = None) -> DataStreamReader:
+    """Bound each micro-batch by ``max_files``, or else by :data:`MAX_BATCH_BYTES`."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw table ``name`` as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limit_batches(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     return reader.parquet(stream_path(table_path(data_dir, name)))
 
 
@@ -116,18 +143,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def table_from_rows(spark: SparkSession, rows: Iterable[Sequence],
-                    schema: T.StructType | str) -> DataFrame:
-    """A small table from literal rows, for lookup lists and hand-made inputs."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Name each DataFrame as a temporary view so SQL text can query it."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from ledgerline.session import build_session
-from ledgerline.sources.tables import RAW_TABLES, table_path
+from ledgerline.sources.tables import SCHEMAS, table_path
 
 
 def data_root() -> str:
@@ -53,7 +53,7 @@ def sf_dir(request) -> str:
 def duck(sf_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sf_dir, name)}')")
     yield con
     con.close()

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerline import jobs
-from ledgerline.operators import catalog, quality, staff
+from ledgerline.operators import catalog, freshness, quality, staff
 from tests.compare import assert_same
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     ("staff_seniority", staff.STAFF_SENIORITY_SQL),
     ("domain_summary", staff.DOMAIN_SUMMARY_SQL),
     ("owner_contract_coverage", quality.OWNER_CONTRACT_COVERAGE_SQL),
+    ("product_freshness_check", freshness.PRODUCT_FRESHNESS_CHECK_SQL),
+    ("product_sla_breaches", freshness.PRODUCT_SLA_BREACHES_SQL),
     ("load_target_layers", catalog.LOAD_TARGET_LAYERS_SQL),
 ]
 

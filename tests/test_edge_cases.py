@@ -289,7 +289,7 @@ def test_running_sum_splits_one_hot_key(spark):
        split=st.integers(min_value=0, max_value=40))
 def test_latest_version_per_key_random(spark, rows, split):
     from ledgerline.plans.ingest import latest_per_key
-    from ledgerline.plans.loads import upsert_latest
+    from ledgerline.sources.versions import newest
     # Rows with the same key and time are exact copies, as in the raw feeds.
     full = [(k, 1, float(k), day(1), status, dt.datetime(2026, 1, 1, t))
             for k, t, status in rows]
@@ -306,8 +306,8 @@ def test_latest_version_per_key_random(spark, rows, split):
     assert got == want
     first = spark.createDataFrame(full[:split], PURCHASES_SCHEMA)
     second = spark.createDataFrame(full[split:], PURCHASES_SCHEMA)
-    merged = upsert_latest(upsert_latest(second, first, "sale_id", "recorded_at"),
-                           second, "sale_id", "recorded_at")
+    merged = newest(second.union(newest(first, ["sale_id"], ["recorded_at"])),
+                    ["sale_id"], ["recorded_at"])
     assert {r["sale_id"]: tuple(r) for r in merged.collect()} == want
 
 

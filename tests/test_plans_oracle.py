@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.operators import quality, staff
-from ledgerline.plans import ingest, loads
+from ledgerline.plans import daily_report, ingest, loads
 from tests.compare import assert_same
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     ("load_table", loads.LOAD_TABLE_SQL),
     ("restartable_sales_load", loads.RESTARTABLE_SALES_LOAD_SQL),
     ("upsert_latest_sales", loads.UPSERT_LATEST_SALES_SQL),
+    ("replay_quarantined_transactions", ingest.REPLAY_QUARANTINED_SQL),
+    ("gold_daily_report", daily_report.GOLD_DAILY_REPORT_SQL),
     ("staff_report_job", staff.DOMAIN_SUMMARY_SQL),
     ("channel_daily_revenue_change", ingest.CHANNEL_DAILY_REVENUE_CHANGE_SQL),
 ]

@@ -72,12 +72,12 @@ def test_upsert_any_order_and_reapply(spark, folder):
     want = [sale(1, 3, "FAILED"), sale(2, 2), sale(3, 1)]
     root = os.path.join(folder, "t1")
     for v, batch in enumerate([b1, b2, b3, b2, b1]):
-        path = merge_into(spark, root, batch, "sale_id", "recorded_at", v)
-    assert as_set(spark.read.parquet(path)) == sorted(want)
+        merged = merge_into(spark, root, batch, "sale_id", "recorded_at", v)
+    assert as_set(merged) == sorted(want)
     root = os.path.join(folder, "t2")
     for v, batch in enumerate([b3, b1, b2]):
-        path = merge_into(spark, root, batch, "sale_id", "recorded_at", v)
-    assert as_set(spark.read.parquet(path)) == sorted(want)
+        merged = merge_into(spark, root, batch, "sale_id", "recorded_at", v)
+    assert as_set(merged) == sorted(want)
 
 
 def test_stream_ingest_keeps_first_delivery_across_restarts(spark, folder):
