@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +89,8 @@ def measure_rules(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
 
     The rules table is a short configuration list; it is read to build one
     aggregate per checked table, so each table is scanned once whatever the
-    number of rules, and only the measured numbers leave the executors.
+    number of rules, and only the measured numbers leave the executors.  No rules
+    give no rows.
     """
     spec = rules.select("rule_name", "table_name", "column_name", "check_kind").collect()
     by_table: dict[str, list] = {}
@@ -109,10 +112,10 @@ def measure_rules(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
             for i, r in enumerate(table_rules)]))
         parts.append(row.select(F.lit(table_name).alias("table_name"),
                                 F.col("__n").alias("row_count"), stacked))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    if not parts:
+        return rules.sparkSession.createDataFrame(
+            [], "table_name string, row_count bigint, rule_name string, value double")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_checks(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
