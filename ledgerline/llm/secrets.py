@@ -116,7 +116,8 @@ def scan_text(text: Column) -> Column:
 
     ``rank`` is the kind's place in :data:`KINDS`; places are code points, end
     exclusive.  Random-looking strings inside a span of a known format are not
-    listed again.
+    listed again; one that reaches beyond it is listed whole, so that nothing of
+    a key joined to its secret is missed.
     """
     def spans(found: Column, kind: str) -> Column:
         return F.transform(found, lambda m: F.struct(
@@ -133,7 +134,7 @@ def scan_text(text: Column) -> Column:
         parts = F.transform(strange, lambda m: let(random_part(m["value"]), lambda part: F.struct(
             (m["start"] + part["start"]).alias("start"), (m["start"] + part["end"]).alias("end"))))
         new = F.filter(parts, lambda p: p["end"].isNotNull() & ~F.exists(
-            known, lambda k: (k["start"] < p["end"]) & (p["start"] < k["end"])))
+            known, lambda k: (k["start"] <= p["start"]) & (p["end"] <= k["end"])))
         return F.array_sort(F.concat(known, spans(new, "entropy")))
 
     return let(known, with_random)
