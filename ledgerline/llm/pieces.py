@@ -25,6 +25,7 @@ from ledgerline.llm.tokens import RememberedWords
 
 MODEL_FILE = "piece_bpe_32k.model"
 GROUP_BYTES = 1 << 20
+GROUP_PIECES = 1 << 18
 SPACE_MARK = "▁"
 BYTE_SCORE = -1000.0  # a single byte is only taken where no piece fits
 
@@ -169,15 +170,20 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            lists = batch["pieces"]
-            start = lists.offsets[0].as_py() if len(lists) else 0
-            texts = encoder.decode(lists.flatten().to_numpy(), lists.offsets.to_numpy() - start)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, texts], names=["doc_id", "pieces", "text"])
+            if not len(batch):
+                continue
+            part = batch["pieces"].offsets.to_numpy()[1:] // GROUP_PIECES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+            for a, b in zip(cuts, cuts[1:]):
+                names, lists = batch["doc_id"][a:b], batch["pieces"][a:b]
+                bounds = lists.offsets.to_numpy()
+                texts = encoder.decode(lists.flatten().to_numpy(), bounds - bounds[0])
+                yield pa.RecordBatch.from_arrays([names, lists, texts], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id bigint, pieces array<int>, text string")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as pieces of the vocabulary in ``TOKENIZER_DIR``."""
+    """All documents as pieces of the vocabulary in ``TOKENIZER_DIR``, with the texts decoded from these."""
     model = Path(os.environ["TOKENIZER_DIR"], MODEL_FILE).read_bytes()
-    return encode_pieces(read_documents(spark, data_dir), model)
+    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model)
