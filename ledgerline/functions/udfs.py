@@ -1,11 +1,11 @@
-"""Python backends of the enrichment rules: row-at-a-time UDFs and pandas UDFs.
+"""Python backends of the enrichment rules: a row-at-a-time UDF and pandas UDFs.
 
 The built-in columns in :mod:`ledgerline.functions.expressions` are the default;
 these exist to compare backends, and they differ from it on dirty input:
 
-* row UDFs treat NULL and NaN amounts as the lowest tier and risk, strip all
-  Unicode whitespace, upper-case before filtering letters (so 'ß' becomes 'SS'),
-  map a NULL channel to ``UNKNOWN`` and build ``UNKNOWN`` keys for missing parts;
+* the row UDF treats NULL and NaN amounts as the lowest tier and risk, strips all
+  Unicode whitespace, upper-cases before filtering letters (so 'ß' becomes 'SS'),
+  maps a NULL channel to ``UNKNOWN`` and builds ``UNKNOWN`` keys for missing parts;
 * pandas UDFs use right-closed bins, so NULL, NaN and -infinity give a NULL tier,
   and pass a NULL channel through.
 
@@ -15,6 +15,8 @@ workers need nothing but the standard library, pandas and numpy.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -26,51 +28,37 @@ from ledgerline.functions import expressions as X
 UNKNOWN = "UNKNOWN"
 
 
-def tier_udf():
-    """Row UDF: the tier is named by how many limits the amount exceeds; NULL and NaN exceed none."""
-    limits, names = (X.STANDARD_OVER, X.PREMIUM_OVER), ("basic", "standard", "premium")
-
-    def name_of(amount):
-        return names[0 if amount is None else sum(amount > limit for limit in limits)]
-
-    return F.udf(name_of, T.StringType(), useArrow=False)
-
-
-def risk_score_udf():
-    """Row UDF: risk rises with each limit exceeded, to the top only on the high-risk channel."""
-    limits, scores = (X.STANDARD_OVER, X.PREMIUM_OVER), (X.RISK_LOW, X.RISK_MEDIUM, X.RISK_HIGH)
-    risky = X.HIGH_RISK_CHANNEL
-
-    def score_of(amount, channel):
-        exceeded = 0 if amount is None else sum(amount > limit for limit in limits)
-        return scores[min(exceeded, 2 if channel == risky else 1)]
-
-    return F.udf(score_of, T.DoubleType(), useArrow=False)
+ROW_FIELDS = "tier string, risk_score double, channel_norm string, row_key string"
 
 
-def normalize_channel_udf():
-    """Row UDF: strip Unicode whitespace, upper-case, keep A-Z; NULL gives UNKNOWN."""
+def enrichment_udf():
+    """Row UDF: tier, risk score, normalised channel and row key of one transaction.
 
-    def normalize(channel):
-        if channel is None:
-            return UNKNOWN
-        text = channel.strip().upper()
-        return "".join(ch for ch in text if "A" <= ch <= "Z")
-
-    return F.udf(normalize, T.StringType(), useArrow=False)
-
-
-def row_key_udf():
-    """Row UDF: id, date digits and three channel letters; UNKNOWN without id or date, X for no channel."""
+    NULL and NaN amounts exceed no limit.  A missing channel is UNKNOWN, or X in the
+    row key; without a customer or a date the whole row key is UNKNOWN.
+    """
+    standard_over, premium_over, risky_channel = X.STANDARD_OVER, X.PREMIUM_OVER, X.HIGH_RISK_CHANNEL
+    low, medium, high = X.RISK_LOW, X.RISK_MEDIUM, X.RISK_HIGH
     unknown = UNKNOWN
 
-    def join_parts(*parts):
-        number, day, sold_on = parts
-        if None in (number, day):
-            return unknown
-        return "_".join((str(number), "".join(str(day).split("-")), (sold_on or "X")[:3].upper()))
-
-    return F.udf(join_parts, T.StringType(), useArrow=False)
+    def enrich(customer_id, transaction_date, amount, channel):
+        tier, risk = "basic", low
+        if amount is not None and amount > standard_over:
+            tier, risk = "standard", medium
+            if amount > premium_over:
+                tier = "premium"
+                if channel == risky_channel:
+                    risk = high
+        letters = unknown
+        if channel is not None:
+            letters = re.sub("[^A-Z]", "", channel.strip().upper())
+        key = unknown
+        if customer_id is not None and transaction_date is not None:
+            start = channel[:3].upper() if channel else "X"
+            key = f"{customer_id}_{transaction_date.replace('-', '')}_{start}"
+        return tier, risk, letters, key
+
+    return F.udf(enrich, ROW_FIELDS, useArrow=False)
 
 
 def tier_pandas_udf():
@@ -102,13 +90,9 @@ def normalize_channel_pandas_udf():
 def udf_columns(amount: str = "amount", channel: str = "channel",
                 customer_id: str = "customer_id",
                 transaction_date: str = "transaction_date") -> dict[str, Column]:
-    """The four enrichment columns computed with row UDFs."""
-    return {
-        "tier": tier_udf()(F.col(amount)),
-        "risk_score": risk_score_udf()(F.col(amount), F.col(channel)),
-        "channel_norm": normalize_channel_udf()(F.col(channel)),
-        "row_key": row_key_udf()(F.col(customer_id), F.col(transaction_date), F.col(channel)),
-    }
+    """The four enrichment columns computed with one row UDF, which runs once per row."""
+    enriched = enrichment_udf()(F.col(customer_id), F.col(transaction_date), F.col(amount), F.col(channel))
+    return {name: enriched[name] for name in ("tier", "risk_score", "channel_norm", "row_key")}
 
 
 def pandas_columns(amount: str = "amount", channel: str = "channel") -> dict[str, Column]:

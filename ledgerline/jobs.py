@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approx, catalog, freshness, quality, sales, staff, transactions
+from ledgerline.operators import (
+    activity, approx, catalog, freshness, load_runs, quality, sales, staff, transactions)
 from ledgerline.plans import daily_report, history, ingest, loads, staff_report
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_stream, read_table, table_path
-from ledgerline.streaming import feeds
+from ledgerline.streaming import carried, feeds
 
 
 def _work_path(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -537,3 +538,48 @@ def product_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a data product broke its freshness promise."""
     return freshness.product_sla_breaches(_products(spark, data_dir), _loads(spark, data_dir),
                                           read_table(spark, data_dir, "load_runs"))
+
+
+# ---- activity, attribution and the run log -------------------------------------------
+
+def transaction_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue by month, channel and amount tier, with every subtotal and the grand total."""
+    return transactions.transaction_revenue_totals(ingest.ingest_transactions(_txns(spark, data_dir)).silver)
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought within the last 28 days, per day, with those who came and went."""
+    return activity.rolling_active_customers(_purchases(spark, data_dir))
+
+
+def sale_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every completed sale with the channel of the customer's last transaction before it."""
+    return activity.sale_channel_attribution(ingest.ingest_sales(_purchases(spark, data_dir)).silver,
+                                             ingest.ingest_transactions(_txns(spark, data_dir)).silver)
+
+
+def signup_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users per signup day, and how many viewed, clicked and purchased within a week."""
+    return activity.signup_purchase_funnel(read_table(spark, data_dir, "events"))
+
+
+def load_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs during which another run was loading the same target."""
+    return load_runs.load_write_conflicts(_loads(spark, data_dir), read_table(spark, data_dir, "load_runs"))
+
+
+def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished load runs that read less than half of what the load usually reads."""
+    return load_runs.load_volume_alerts(read_table(spark, data_dir, "load_runs"))
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """User sessions from the activity log, written once they are over."""
+    return carried.stream_user_sessions(read_stream(spark, data_dir, "events"),
+                                        *_stream_folders(spark, "stream_user_sessions", work_dir))
+
+
+def stream_silent_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Customers without a completed sale for 30 days, alerted when that falls due."""
+    return carried.stream_silent_customers(read_stream(spark, data_dir, "purchases"),
+                                           *_stream_folders(spark, "stream_silent_customers", work_dir))

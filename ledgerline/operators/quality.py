@@ -21,8 +21,8 @@ SLA_MISSING = "sla_hours missing"
 SLA_NOT_INTEGER = "sla_hours not an integer"
 SLA_NOT_POSITIVE = "sla_hours must be positive"
 
-# Whole numbers as text: optional sign, digits, optionally '.' and only zeros.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
+# Whole numbers as text: optional sign, digits, optionally '.' and one or more zeros.
+_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.0+)?\s*$"
 
 # Status values the unknown-value rule accepts.
 KNOWN_STATUSES = ("completed", "pending", "failed")
@@ -153,8 +153,8 @@ def owner_contract_coverage(products: DataFrame, contracts: DataFrame) -> DataFr
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------------
 
-_SLA_VALUE = ("CASE WHEN regexp_matches(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$') THEN "
-              "TRY_CAST(regexp_extract(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$', 1) AS BIGINT) "
+_SLA_VALUE = ("CASE WHEN regexp_matches(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0+)?\\s*$') THEN "
+              "TRY_CAST(regexp_extract(sla_hours, '^\\s*([+-]?[0-9]+)(\\.0+)?\\s*$', 1) AS BIGINT) "
               "END")
 
 VALIDATE_CONTRACTS_SQL = f"""

@@ -318,3 +318,25 @@ SELECT transaction_id, customer_id, amount,
            try_strptime(CASE WHEN date_text SIMILAR TO '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}' THEN date_text END, '%d-%m-%Y'))::DATE AS fixed,
   channel, upper(regexp_replace(trim(channel), '[^a-zA-Z]', '', 'g')), source_system, ingested_at
 FROM ({_CURRENT_TXNS}) WHERE NOT isnan(amount) AND fixed IS NOT NULL"""
+
+SALE_CHANNEL_ATTRIBUTION_SQL = f"""
+WITH s AS (SELECT * FROM ({INGEST_SALES_SILVER_SQL}) WHERE status = 'COMPLETED'),
+t AS (SELECT * FROM ({INGEST_TRANSACTIONS_SILVER_SQL}) WHERE status = 'completed'),
+paired AS (
+  SELECT sale_id, transaction_id, transaction_date, channel_norm,
+    ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY transaction_date DESC, ingested_at DESC, transaction_id DESC) AS rn
+  FROM s JOIN t ON s.customer_id = t.customer_id AND transaction_date < sale_date)
+SELECT sale_id, customer_id, sale_date, amount, transaction_id, transaction_date, channel_norm,
+  sale_date - transaction_date
+FROM s LEFT JOIN (FROM paired WHERE rn = 1) USING (sale_id)"""
+
+# The eight totals one by one, so that this doesn't rest on the same grouping feature.
+TRANSACTION_REVENUE_TOTALS_SQL = f"""
+WITH t AS (
+  SELECT strftime(transaction_date, '%Y-%m') AS month, channel_norm, amount, customer_id,
+    CASE WHEN amount > 3000 THEN 'premium' WHEN amount > 1000 THEN 'standard' ELSE 'basic' END AS tier
+  FROM ({INGEST_TRANSACTIONS_SILVER_SQL}) WHERE status = 'completed'),
+flags AS (SELECT * FROM (VALUES (true), (false)) a(m), (VALUES (true), (false)) b(c), (VALUES (true), (false)) d(r))
+SELECT CASE WHEN NOT m THEN month END, CASE WHEN NOT c THEN channel_norm END, CASE WHEN NOT r THEN tier END,
+  m, c, r, COUNT(*), SUM(amount), COUNT(DISTINCT customer_id)
+FROM t, flags GROUP BY 1, 2, 3, m, c, r"""

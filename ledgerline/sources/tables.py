@@ -89,6 +89,16 @@ CHANNEL_ALIASES_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+# User activity; times are without a zone.
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "txns": TXNS_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
@@ -100,11 +110,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "quality_rules": QUALITY_RULES_SCHEMA,
     "load_runs": LOAD_RUNS_SCHEMA,
     "channel_aliases": CHANNEL_ALIASES_SCHEMA,
+    "events": EVENTS_SCHEMA,
 }
 
-# The tables that teams deliver; the run log and the alias list are kept by operations.
+# The tables that teams deliver; the run log, the alias list and the activity log are kept by operations.
 RAW_TABLES: tuple[str, ...] = tuple(
-    name for name in SCHEMAS if name not in ("load_runs", "channel_aliases"))
+    name for name in SCHEMAS if name not in ("load_runs", "channel_aliases", "events"))
 
 # Most input that one micro-batch takes, so that a stop loses no more than that.
 MAX_BATCH_BYTES = 64 * 1024 ** 3
