@@ -5,10 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_RANDOM = np.random.default_rng(20_240_229)
-_BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _LOW = 1 << 12
+_WINDOW = 8  # bytes
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -16,7 +15,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 # B**i is looked up as B**(i % _LOW) * B**(i - i % _LOW); likewise for the inverse of B.
-_TABLES = {base: (_powers(base, _LOW), _powers(pow(base, _LOW, 2**64), 1 << 16))
+_TABLES = {base: (_powers(base, _LOW), _powers(pow(base, _LOW, 2**64), 1 << 19))
            for base in (_BASE, pow(_BASE, -1, 2**64))}
 
 
@@ -32,23 +31,36 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHashes:
-    """Hashes of any spans of ``data`` (up to 256 MB) in constant time each.
-
-    The hash of a span is the difference of two prefix hashes, brought to a
-    common power of the base, so equal bytes have equal hashes anywhere.
+    """Hashes of any spans of ``data`` (up to 2 GB) in constant time each.
+
+    Every window of eight bytes is scrambled to a number; the hash of a span is a
+    polynomial of those within it.  It is the difference of two prefix sums, brought
+    to a common power of the base, so equal bytes have equal hashes anywhere.
+    Without the windows, a polynomial modulo 2**64 would give some different texts one
+    hash, whatever the base.  Spans shorter than a window are hashed as they are,
+    which never makes two of them equal.
     """
 
     def __init__(self, data: np.ndarray):
+        padded = np.zeros(len(data) + _WINDOW, np.uint8)
+        padded[:len(data)] = data
+        self.windows = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
         low, high = _TABLES[_BASE]
         steps = (high[:-(-len(data) // _LOW), None] * low[None, :]).ravel()[:len(data)]
-        steps *= _BYTE_VALUES[data]
+        steps *= mix(self.windows[:-1])
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(steps, out=self.prefix[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash for each span from ``starts`` to ``ends`` (exclusive)."""
-        return mix((self.prefix[ends] - self.prefix[starts])
-                   * _power(pow(_BASE, -1, 2**64), starts))
+        last = np.maximum(ends - (_WINDOW - 1), starts)
+        found = (self.prefix[last] - self.prefix[starts]) * _power(pow(_BASE, -1, 2**64), starts)
+        short = np.flatnonzero(last == starts)
+        if len(short):
+            size = (ends - starts)[short].astype(np.uint64)
+            bits = np.uint64(8) * size
+            found[short] = (self.windows[starts[short]] & ((np.uint64(1) << bits) - np.uint64(1))) | size << np.uint64(56)
+        return mix(found)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

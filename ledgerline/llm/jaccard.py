@@ -228,7 +228,7 @@ def joined_sets(nodes: np.ndarray, sets: list[np.ndarray], similarity: Fraction,
         held[row[a:b], column[a:b] - start] = 1
         overlap += held @ held.T
     similar = np.zeros(overlap.shape, bool)
-    for i, both in enumerate(overlap):
+    for i, both in enumerate(overlap.astype(np.int64)):
         similar[i] = both * similarity.denominator >= similarity.numerator * (sizes[i] + sizes - both)
     np.fill_diagonal(similar, True)
     reached, before = np.arange(len(sets)), None

@@ -74,7 +74,7 @@ def string_runs(ids: np.ndarray, texts: pa.Array, length: int) -> pa.RecordBatch
     places = np.arange(len(data) - kgram + 1)
     grams = spans.of(places, places + kgram)
     # Upper bits of the hash, then the place, so that the first of equal k-grams is least.
-    bits = np.uint64(28)
+    bits = np.uint64(max(28, len(data).bit_length()))
     least = _least_of((grams >> bits << bits) | places.astype(np.uint64), length - kgram + 1)
     fits = np.arange(len(least)) + length <= np.repeat(bounds[1:], sizes)[:len(least)]
     start = np.flatnonzero(fits)
@@ -160,6 +160,17 @@ def _marked(rows: pa.RecordBatch, repeat: bool) -> pa.RecordBatch:
         [*rows.columns, pa.array(np.full(len(rows), repeat))], names=[*rows.schema.names, "repeat"])
 
 
+def _seen_before(strings: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which strings occur before in their group, without relying on hashes."""
+    seen: set[tuple[int, bytes]] = set()
+    again = np.zeros(len(start), bool)
+    for i, (place, owner) in enumerate(zip(start.tolist(), group.tolist())):
+        string = owner, strings[place].tobytes()
+        again[i] = string in seen
+        seen.add(string)
+    return again
+
+
 def repeated_strings(runs: list[tuple], length: int) -> pa.RecordBatch:
     """Strings that occur before, among runs as (group, id, place, text), as (id, place, bytes).
 
@@ -179,12 +190,11 @@ def repeated_strings(runs: list[tuple], length: int) -> pa.RecordBatch:
     a, b = start[order[:-1]], start[order[1:]]
     same = np.flatnonzero((group[order[:-1]] == group[order[1:]])
                           & (suffixes.spans.of(a, a + length) == suffixes.spans.of(b, b + length)))
-    strings = np.lib.stride_tricks.sliding_window_view(data, length)
-    for part in np.array_split(same, len(same) // 100_000 + 1):  # equal hashes might still deceive
-        if not (strings[a[part]] == strings[b[part]]).all():
-            raise RuntimeError("two different strings have one hash")
     again = np.zeros(len(start), bool)
     again[order[same + 1]] = True
+    strings = np.lib.stride_tricks.sliding_window_view(data, length)
+    if not all((strings[a[part]] == strings[b[part]]).all() for part in np.array_split(same, len(same) // 100_000 + 1)):
+        again = _seen_before(strings, start, group)  # two different strings have one hash
     chosen = np.flatnonzero(again)
     begin, end = _runs(chosen, run[chosen])
     first = chosen[begin]
