@@ -10,6 +10,7 @@ text of its character class marks the string.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,43 @@ HEX_BITS = 3.0
 MIXED_BITS = 3.6
 
 
-NO_SPANS = "cast(array() as array<struct<value: string, start: int, end: int>>)"
+# Long lists of matches are worked through in blocks of this size.
+BLOCK = 256
+
+
+def scan(items: Column, start: Column, found: str, step: Callable[[Column, Column], Column],
+         enter: Callable[[Column, Column], Column] | None = None) -> Column:
+    """Fold ``items`` in order and return all that the steps find, an array of ``found`` (a type).
+
+    ``step`` takes the state and an item and returns a struct of the new state and an
+    array, found.  Each result is only copied within its block, so the time stays in
+    proportion to the number of items.  ``enter`` changes the state, given the items of
+    the next block, before these are worked through.
+    """
+    def nothing(kind: str) -> Column:
+        return F.expr(f"cast(array() as array<{kind}>)").alias("found")
+
+    def in_block(state: Column, block: Column) -> Column:
+        def add(so_far: Column, item: Column) -> Column:
+            return let(step(so_far["state"], item), lambda new: F.struct(
+                new["state"].alias("state"), F.concat(so_far["found"], new["found"]).alias("found")))
+
+        return F.aggregate(block, F.struct(state.alias("state"), nothing(found)), add)
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        state = enter(so_far["state"], block) if enter else so_far["state"]
+        return let(in_block(state, block), lambda new: F.struct(
+            new["state"].alias("state"), F.concat(so_far["found"], F.array(new["found"])).alias("found")))
+
+    blocks = let(items, lambda items: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+        lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK))))
+    return F.aggregate(blocks, F.struct(start.alias("state"), nothing(f"array<{found}>")), add_block,
+                       lambda so_far: F.flatten(so_far["found"]))
+
+
+MATCH = "struct<value: string, start: int, end: int>"
+SPAN = "struct<start: int, rank: int, end: int>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -50,21 +87,19 @@ def matches(text: Column, pattern: str) -> Column:
     An array of (value, start, end) in code points, end exclusive.  The lengths
     of the text between the matches give their starts.
     """
-    def place(found: Column, gaps: Column) -> Column:
-        def add(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            span = F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
+    def add(at: Column, pair: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        return F.struct(end.alias("state"), F.array(F.struct(
+            pair["value"].alias("value"), start.alias("start"), end.alias("end"))).alias("found"))
+
+    def places(found: Column) -> Column:
+        pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
                            lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
-        return F.aggregate(pairs, start, add, lambda state: state["spans"])
+        return F.when(F.size(found) > 0, scan(pairs, F.lit(0), MATCH, add)).otherwise(
+            F.expr(f"cast(array() as array<{MATCH}>)"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-               lambda found: F.when(F.size(found) > 0, place(found, F.split(text, pattern, -1)))
-               .otherwise(F.expr(NO_SPANS)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), places)
 
 
 def random_part(value: Column) -> Column:
@@ -128,16 +163,23 @@ def scan_text(text: Column) -> Column:
     known = F.concat(spans(assigned, "assign"), spans(matches(text, ACCESS), "access"),
                      spans(matches(text, HEX), "hex"))
 
-    def with_random(known: Column) -> Column:
-        strange = F.filter(matches(text, CANDIDATE), lambda m: ~F.greatest(
-            *(m["value"].rlike(pattern) for pattern in ALLOWED)))
-        parts = F.transform(strange, lambda m: let(random_part(m["value"]), lambda part: F.struct(
-            (m["start"] + part["start"]).alias("start"), (m["start"] + part["end"]).alias("end"))))
-        new = F.filter(parts, lambda p: p["end"].isNotNull() & ~F.exists(
-            known, lambda k: (k["start"] <= p["start"]) & (p["end"] <= k["end"])))
-        return F.array_sort(F.concat(known, spans(new, "entropy")))
+    strange = F.filter(matches(text, CANDIDATE), lambda m: ~F.greatest(
+        *(m["value"].rlike(pattern) for pattern in ALLOWED)))
+    parts = F.transform(strange, lambda m: let(random_part(m["value"]), lambda part: F.struct(
+        (m["start"] + part["start"]).alias("start"), F.lit(KINDS.index("entropy")).alias("rank"),
+        (m["start"] + part["end"]).alias("end"))))
 
-    return let(known, with_random)
+    def unless_within(reach: Column, span: Column) -> Column:
+        # Known spans with one start come first, and reach is how far any of them went.
+        random = span["rank"] == KINDS.index("entropy")
+        return F.struct(
+            F.when(random, reach).otherwise(F.greatest(reach, span["end"])).alias("state"),
+            F.filter(F.array(span), lambda s: ~random | (s["end"] > reach)).alias("found"))
+
+    def merge(spans: Column) -> Column:
+        return F.when(F.size(spans) == 0, spans).otherwise(scan(spans, F.lit(0), SPAN, unless_within))
+
+    return let(F.sort_array(F.concat(known, F.filter(parts, lambda p: p["end"].isNotNull()))), merge)
 
 
 def listing(spans: Column) -> Column:
@@ -174,19 +216,25 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted(text: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every secret replaced by ``mark``; overlapping ones by a single mark."""
+    # The state is how far the text is done and, for each block, the text that it needs.
+    def enter(state: Column, block: Column) -> Column:
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        return F.struct(state["at"].alias("at"), state["at"].alias("first"),
+                        F.substring(text, state["at"] + 1, F.greatest(end - state["at"], F.lit(0))).alias("text"))
+
+    def replace(state: Column, span: Column) -> Column:
+        gap = F.substring(state["text"], state["at"] - state["first"] + 1, span["start"] - state["at"])
+        return F.struct(
+            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["first"].alias("first"),
+                     state["text"].alias("text")).alias("state"),
+            F.when(span["start"] < state["at"], F.expr("cast(array() as array<string>)"))
+            .otherwise(F.array(gap, F.lit(mark))).alias("found"))
+
     def cut(spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-        def add(state: Column, span: Column) -> Column:
-            gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-            return F.struct(
-                F.greatest(state["at"], span["end"]).alias("at"),
-                F.when(span["start"] < state["at"], state["text"])
-                .otherwise(F.concat(state["text"], gap, F.lit(mark))).alias("text"))
-
-        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-            spans, start, add, lambda state: F.concat(
-                state["text"], F.substring(text, state["at"] + 1, F.length(text)))))
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("first"), F.lit("").alias("text"))
+        rest = F.substring(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1, F.length(text))
+        return F.when(F.size(spans) == 0, text).otherwise(
+            F.concat(F.array_join(scan(spans, start, "string", replace, enter), ""), rest))
 
     return let(scan_text(text), cut)
 
