@@ -9,15 +9,16 @@ deliveries repeat it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import SPACE, keep_rows, read_documents, row_key, saved, whole_text
 from ledgerline.session import fresh_path
 
-DEFAULT_BUCKETS = 64
-
 # Rows of one text are spread over this many keys when its keeper is looked up,
 # so that a text that makes up much of the corpus is no single task's work.
 SALTS = 256
@@ -36,20 +37,38 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(normalised(text), 256))
 
 
-def open_index(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Register the digest index at ``path`` (a new or an existing one); returns its table name.
+def index_buckets(spark: SparkSession, index: str, buckets: int | None = None) -> int:
+    """The number of buckets of the index at path ``index``, which it keeps for good.
+
+    A new index gets ``buckets``, or else as many as the session has shuffle partitions.
+    """
+    path = f"{index}/buckets"
+    try:
+        return spark.read.schema("buckets int").parquet(path).first()["buckets"]
+    except AnalysisException:
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(count,)], "buckets int").coalesce(1).write.parquet(path)
+        return count
+
+
+@contextmanager
+def index_table(spark: SparkSession, index: str, buckets: int | None = None) -> Iterator[str]:
+    """The name of a table over the digest index at path ``index``, until the block ends.
 
-    An existing index must be opened with the number of buckets it was made with.
+    Only the name goes away then; the index stays.
     """
     table = f"digest_index_{uuid.uuid4().hex}"
     spark.sql(f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
-              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
-              f"LOCATION '{path}'")
-    return table
+              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {index_buckets(spark, index, buckets)} BUCKETS "
+              f"LOCATION '{index}/digests'")
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
 
-def deduplicate(docs: DataFrame, index: str) -> DataFrame:
-    """Admit ``docs`` to ``index`` and say of every row which document stands for its text.
+def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> DataFrame:
+    """Admit ``docs`` to the index at path ``index``, made if need be, and say of every row which document stands for its text.
 
     Returns one row per input row: doc_id, keep_id (the document that stays),
     group_size (rows of this delivery with the text), kept, text_sha256.  Of
@@ -70,11 +89,12 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
         F.min(place).alias("first"), F.count("*").alias("n"))
     groups = saved(parts.groupBy("digest").agg(
         F.min("first").alias("first"), F.sum("n").alias("group_size")), "digest-groups")
-    (groups.select("digest", F.col("first.doc_id").alias("keep_id"))
-     .join(spark.table(index).hint("merge"), "digest", "left_anti")
-     .write.insertInto(index))
-    keepers = (parts.select("digest", "salt").join(groups, "digest")
-               .join(spark.table(index).hint("merge"), "digest"))
+    with index_table(spark, index, buckets) as table:
+        (groups.select("digest", F.col("first.doc_id").alias("keep_id"))
+         .join(spark.table(table).hint("merge"), "digest", "left_anti")
+         .write.insertInto(table))
+        keepers = saved(parts.select("digest", "salt").join(groups, "digest")
+                        .join(spark.table(table).hint("merge"), "digest"), "keepers")
     return rows.join(keepers, ["digest", "salt"]).select(
         "doc_id", "keep_id", "group_size",
         ((F.col("row") == F.col("first.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
@@ -83,8 +103,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stands for its text, from an index that starts empty."""
-    index = open_index(spark, fresh_path(spark, "digest-index"))
-    return deduplicate(read_documents(spark, data_dir), index)
+    return deduplicate(read_documents(spark, data_dir), fresh_path(spark, "digest-index"))
 
 
 def unique_documents(docs: DataFrame, index: str) -> DataFrame:
