@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept and returns its own
-selection or changed texts; the last one returns the packed pieces.  ``run``
+selection or changed texts; the last one returns the packed pieces.  NULL texts count
+as empty ones, of which, like of any repeated text, the second stage keeps one.  ``run``
 writes every stage's result to the shared folder, so a lost executor costs at
 most the stage at hand.
 """
@@ -25,8 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.unique_documents(
-        docs, exact_dedup.open_index(spark, fresh_path(spark, "digest-index")))
+    return exact_dedup.unique_documents(docs, fresh_path(spark, "digest-index"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
