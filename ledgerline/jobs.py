@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
     activity, approx, catalog, freshness, load_runs, quality, sales, staff, transactions)
-from ledgerline.plans import daily_report, history, ingest, loads, staff_report
+from ledgerline.plans import daily_report, history, ingest, loads, month_close, staff_report
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_stream, read_table, table_path
@@ -367,6 +367,12 @@ def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _purchases(spark, data_dir), 0)
 
 
+def month_close_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed month's completed sales at close and now, and how many have changed since."""
+    return month_close.apply_delivery(spark, fresh_path(spark, "month_close_adjustments"),
+                                      _purchases(spark, data_dir), 0)
+
+
 def replay_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined transactions whose date was only written in another format, now loaded."""
     return ingest.run_replay(spark, table_path(data_dir, "txns"),

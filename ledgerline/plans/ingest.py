@@ -55,13 +55,17 @@ def _bad(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.size("reasons") > 0)
 
 
-def flag_sales(purchases: DataFrame) -> DataFrame:
-    """Current sale rows, each with the ``reasons`` it would be quarantined for."""
-    current = latest_per_key(purchases, "sale_id", "recorded_at")
-    return current.withColumn("reasons", F.array_compact(F.array(
+def sale_reasons() -> Column:
+    """Every reason a current sale row is rejected, in reporting order."""
+    return F.array_compact(F.array(
         F.when(F.col("customer_id").isNull(), F.lit("customer missing")),
         F.when(F.col("amount").isNull(), F.lit("amount missing")),
-        F.when(F.col("sale_date").isNull(), F.lit("date missing")))))
+        F.when(F.col("sale_date").isNull(), F.lit("date missing"))))
+
+
+def flag_sales(purchases: DataFrame) -> DataFrame:
+    """Current sale rows, each with the ``reasons`` it would be quarantined for."""
+    return latest_per_key(purchases, "sale_id", "recorded_at").withColumn("reasons", sale_reasons())
 
 
 def _sales_result(flagged: DataFrame, columns: list[str]) -> IngestResult:
@@ -74,6 +78,11 @@ def ingest_sales(purchases: DataFrame) -> IngestResult:
     return _sales_result(flag_sales(purchases), purchases.columns)
 
 
+def clean_sales(current: DataFrame) -> DataFrame:
+    """The good ones of rows that already are one per sale, with tidy status."""
+    return _sales_result(current.withColumn("reasons", sale_reasons()), current.columns).silver
+
+
 def parse_iso_date(text: Column, strip: bool = True) -> Column:
     """A real calendar date written ``yyyy-MM-dd``, else NULL.
 

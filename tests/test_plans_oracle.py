@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.operators import quality, staff
-from ledgerline.plans import daily_report, ingest, loads
+from ledgerline.plans import daily_report, ingest, loads, month_close
 from tests.compare import assert_same
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     ("upsert_latest_sales", loads.UPSERT_LATEST_SALES_SQL),
     ("replay_quarantined_transactions", ingest.REPLAY_QUARANTINED_SQL),
     ("gold_daily_report", daily_report.GOLD_DAILY_REPORT_SQL),
+    ("month_close_adjustments", month_close.MONTH_CLOSE_ADJUSTMENTS_SQL),
     ("staff_report_job", staff.DOMAIN_SUMMARY_SQL),
     ("channel_daily_revenue_change", ingest.CHANNEL_DAILY_REVENUE_CHANGE_SQL),
 ]
