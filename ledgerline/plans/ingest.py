@@ -1,8 +1,8 @@
 """Bronze-to-silver ingests: current version per key, typed columns, bad rows set aside.
 
 Re-deliveries are resolved with one aggregate per key that keeps the row with
-the latest load time (``max`` of a struct led by the load time).  The aggregate
-is partial, so a key re-sent many times is reduced map-side before the shuffle.
+the latest load time (``max`` of a struct led by the load time), after rows are dealt
+out by key.
 """
 
 from __future__ import annotations

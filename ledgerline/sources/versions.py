@@ -33,11 +33,15 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
 
 def newest(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in ``order``; reduced before the shuffle."""
+    """Per key, the row that is greatest in ``order``.
+
+    Rows are dealt out by key first.  Reducing them where they are read would sort all
+    that a task reads, and few rows of a key are read together.
+    """
     others = [c for c in versions.columns if c not in keys and c not in order]
     if not keys:
         return versions.orderBy(*[F.col(c).desc() for c in order]).limit(1)
-    best = versions.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("__row"))
+    best = versions.repartition(*keys).groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("__row"))
     return best.select(*[c if c in keys else F.col(f"__row.{c}").alias(c) for c in versions.columns])
 
 

@@ -51,3 +51,14 @@ def test_split_window_passes_do_not_shuffle_again(spark, sf_dir):
         text = plan_text(getattr(jobs, name)(spark, sf_dir))
         assert "hashpartitioning" not in text and "rangepartitioning" not in text, name
         assert "MapInArrow" in text and "BroadcastExchange" in text, name
+
+
+def reading_stage(df) -> str:
+    """The steps of the plan before rows are first dealt out."""
+    return plan_text(df).split("\n\n")[0].rpartition("Exchange")[2]
+
+
+def test_current_rows_are_found_after_they_are_dealt_out(spark, sf_dir):
+    for name in ("transaction_revenue_totals",):
+        text = reading_stage(getattr(jobs, name)(spark, sf_dir))
+        assert "Scan" in text and "Aggregate" not in text and "Sort" not in text, name
