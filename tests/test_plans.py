@@ -59,6 +59,6 @@ def reading_stage(df) -> str:
 
 
 def test_current_rows_are_found_after_they_are_dealt_out(spark, sf_dir):
-    for name in ("transaction_revenue_totals", "duplicate_id_report"):
+    for name in ("transaction_revenue_totals", "duplicate_id_report", "quarantine_bad_transactions"):
         text = reading_stage(getattr(jobs, name)(spark, sf_dir))
         assert "Scan" in text and "Aggregate" not in text and "Sort" not in text, name
