@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from ledgerline import jobs
+from ledgerline.plans import ingest
+from ledgerline.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -62,3 +64,8 @@ def test_current_rows_are_found_after_they_are_dealt_out(spark, sf_dir):
     for name in ("transaction_revenue_totals", "duplicate_id_report", "quarantine_bad_transactions"):
         text = reading_stage(getattr(jobs, name)(spark, sf_dir))
         assert "Scan" in text and "Aggregate" not in text and "Sort" not in text, name
+
+
+def test_silver_transactions_are_flagged_after_they_are_dealt_out(spark, sf_dir):
+    text = reading_stage(ingest.flag_transactions(read_table(spark, sf_dir, "txns")))
+    assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
