@@ -69,3 +69,8 @@ def test_current_rows_are_found_after_they_are_dealt_out(spark, sf_dir):
 def test_silver_transactions_are_flagged_after_they_are_dealt_out(spark, sf_dir):
     text = reading_stage(ingest.flag_transactions(read_table(spark, sf_dir, "txns")))
     assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
+
+
+def test_silver_sales_are_flagged_after_they_are_dealt_out(spark, sf_dir):
+    text = reading_stage(ingest.flag_sales(read_table(spark, sf_dir, "purchases")))
+    assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
