@@ -5,6 +5,7 @@ import io
 
 from ledgerline import jobs
 from ledgerline.plans import ingest
+from ledgerline.sources import versions
 from ledgerline.sources.tables import read_table
 
 
@@ -74,3 +75,9 @@ def test_silver_transactions_are_flagged_after_they_are_dealt_out(spark, sf_dir)
 def test_silver_sales_are_flagged_after_they_are_dealt_out(spark, sf_dir):
     text = reading_stage(ingest.flag_sales(read_table(spark, sf_dir, "purchases")))
     assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
+
+
+def test_newest_versions_are_found_after_they_are_dealt_out(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "txns")
+    text = reading_stage(versions.newest(feed, ["transaction_id"], ["ingested_at"]))
+    assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
