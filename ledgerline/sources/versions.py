@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+# A task finds the newest among about so many rows, which it sorts in memory.
+ROWS_PER_TASK = 300_000
+# Up to so many parts, rows are written straight to each; for more, they are sorted where they are read.
+DIRECT_PARTS = 200
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -32,6 +36,19 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
+def dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` by key; a table that grows gets more parts instead of larger ones.
+
+    It gets :data:`DIRECT_PARTS` at most, or as many as the session sets for shuffles.
+    """
+    spark = rows.sparkSession
+    parts = -(-rows.count() // ROWS_PER_TASK)
+    if parts <= 1:
+        return rows.repartition(*keys)
+    most = max(DIRECT_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(min(max(parts, spark.sparkContext.defaultParallelism), most), *keys)
+
+
 def newest(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``.
 
@@ -41,7 +58,7 @@ def newest(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     others = [c for c in versions.columns if c not in keys and c not in order]
     if not keys:
         return versions.orderBy(*[F.col(c).desc() for c in order]).limit(1)
-    best = versions.repartition(*keys).groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("__row"))
+    best = dealt_out(versions, keys).groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("__row"))
     return best.select(*[c if c in keys else F.col(f"__row.{c}").alias(c) for c in versions.columns])
 
 

@@ -122,6 +122,16 @@ def test_replay_loads_repairable_dates_once(spark, tmp_path):
         ingest.replay_quarantined(spark, f"{base}/silver", f"{base}/quarantine", schema)
 
 
+def test_larger_tables_are_dealt_out_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    numbers = spark.range(600).select((F.col("id") % 300).alias("id"), F.col("id").alias("n"))
+    found = versions.newest(numbers, ["id"], ["n"])
+    assert found.rdd.getNumPartitions() == 60
+    assert rows(found) == sorted(((i, i + 300) for i in range(300)), key=str)
+    feed = spark.createDataFrame([txn(i, "n/a") for i in range(500)], TXNS_SCHEMA)
+    assert ingest.quarantine_bad_transactions(feed).rdd.getNumPartitions() == 50
+
+
 def test_ingest_without_a_good_row_is_empty(spark, tmp_path):
     spark.createDataFrame([txn(1, "n/a")], TXNS_SCHEMA).write.parquet(str(tmp_path / "txns"))
     silver = ingest.run_transactions_ingest(spark, str(tmp_path / "txns"), str(tmp_path / "silver"),
