@@ -138,6 +138,12 @@ def test_larger_feeds_of_transactions_are_flagged_in_more_parts(spark, monkeypat
     assert ingest.flag_transactions(feed).rdd.getNumPartitions() == 50
 
 
+def test_larger_feeds_of_sales_are_flagged_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    feed = spark.createDataFrame([sale(i, 1) for i in range(500)], PURCHASES_SCHEMA)
+    assert ingest.flag_sales(feed).rdd.getNumPartitions() == 50
+
+
 def test_ingest_without_a_good_row_is_empty(spark, tmp_path):
     spark.createDataFrame([txn(1, "n/a")], TXNS_SCHEMA).write.parquet(str(tmp_path / "txns"))
     silver = ingest.run_transactions_ingest(spark, str(tmp_path / "txns"), str(tmp_path / "silver"),
