@@ -202,6 +202,11 @@ def repaired_date(text: Column) -> Column:
                   F.try_to_date(trimmed, "dd-MM-yyyy")))
 
 
+def silver_rows_of(silver: DataFrame, few: DataFrame) -> DataFrame:
+    """Silver rows whose transaction is among ``few``; only the ids of those are held in memory."""
+    return silver.join(few.select("transaction_id").hint("shuffle_hash"), "transaction_id", "left_semi")
+
+
 def replay_quarantined(spark: SparkSession, silver_path: str, quarantine_table: str,
                        quarantine_schema: T.StructType) -> None:
     """Load quarantined transactions whose date can be repaired; keep the others waiting.
@@ -218,7 +223,8 @@ def replay_quarantined(spark: SparkSession, silver_path: str, quarantine_table:
         return
     repaired = _typed(waiting.filter(F.col("repaired").isNotNull()), F.col("repaired"))
     silver = spark.read.schema(repaired.schema).parquet(silver_path)
-    _write_by_date(repaired.join(silver, "transaction_id", "left_anti")
+    loaded = silver_rows_of(silver.select("transaction_id"), repaired)
+    _write_by_date(repaired.join(loaded, "transaction_id", "left_anti")
                    .select(*SILVER_TRANSACTION_COLUMNS), silver_path, mode="append")
     versions.publish(waiting.filter(F.col("repaired").isNull()).drop("repaired"),
                      quarantine_table, upto)
@@ -231,8 +237,8 @@ def run_replay(spark: SparkSession, source_path: str, base: str) -> DataFrame:
     silver = run_transactions_ingest(spark, source_path, silver_path, first)
     rejected = spark.read.parquet(first)
     replay_quarantined(spark, silver_path, quarantine, rejected.schema)
-    return (spark.read.schema(silver.schema).parquet(silver_path)
-            .join(rejected, "transaction_id", "left_semi").select(*SILVER_TRANSACTION_COLUMNS))
+    return silver_rows_of(spark.read.schema(silver.schema).parquet(silver_path), rejected).select(
+        *SILVER_TRANSACTION_COLUMNS)
 
 
 def run_contract_validation(spark: SparkSession, source_path: str, valid_path: str,

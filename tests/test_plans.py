@@ -81,3 +81,13 @@ def test_newest_versions_are_found_after_they_are_dealt_out(spark, sf_dir):
     feed = read_table(spark, sf_dir, "txns")
     text = reading_stage(versions.newest(feed, ["transaction_id"], ["ingested_at"]))
     assert "Scan" in text and "Aggregate" not in text and "Sort" not in text
+
+
+def test_repaired_transactions_are_found_without_sorting_silver(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    spark.range(100).withColumnRenamed("id", "transaction_id").write.parquet(path)
+    silver = spark.read.parquet(path)
+    found = ingest.silver_rows_of(silver, silver.where("transaction_id % 10 = 3"))
+    text = plan_text(found)
+    assert "ShuffledHashJoin" in text and "Sort" not in text
+    assert sorted(r[0] for r in found.collect()) == list(range(3, 100, 10))
